@@ -10,11 +10,22 @@ tables write them under the session's checkpoint folder (see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidewatch.functions import stats as S
+from tidewatch.functions.timeutil import minute_bucket, shift_minutes
+from tidewatch.operators import anomalies as AN
+from tidewatch.operators import approx as A
+from tidewatch.operators import audit as AU
 from tidewatch.operators import dashboard as D
 from tidewatch.operators import health as H
-from tidewatch.plans.layers import from_folder
+from tidewatch.operators import incidents as I
+from tidewatch.operators import semantic as SEM
+from tidewatch.operators import trends as TR
+from tidewatch.plans.layers import Layers, from_folder
 from tidewatch.schemas import GOLD_COLUMNS, SILVER_COLUMNS
+from tidewatch.sources import bronze as bronze_src
+from tidewatch.sources.channel import read_channel_status, read_log_records, read_service_catalog
 
 
 # ---------------------------------------------------------------- layers
@@ -74,7 +85,6 @@ def layer_row_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silent_services(spark: SparkSession, folder: str) -> DataFrame:
-    from tidewatch.sources.channel import read_service_catalog
     layers = from_folder(spark, folder)
     return D.silent_services(layers.serving, read_service_catalog(spark, folder), layers.newest_event_ts())
 
@@ -103,3 +113,242 @@ def latency_percentile_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def latency_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return H.latency_histogram(from_folder(spark, folder).silver)
+
+
+# ---------------------------------------------------------------- recent windows
+
+def region_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Per service and region over the recent window, exact P95 over its events."""
+    layers = from_folder(spark, folder)
+    return _recent_events(layers).transform(
+        lambda df: H.health_by(df, ["service", "region"], "requests", "errors"))
+
+
+def true_recent_p95(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact P95 over all recent events next to the worst per-minute P95."""
+    layers = from_folder(spark, folder)
+    exact = _recent_events(layers).groupBy("service").agg(
+        F.count(F.lit(1)).alias("events"), S.p95().alias("p95_latency_ms"))
+    per_minute = D.recent_health(layers.serving, layers.newest_event_ts()).select(
+        "service", F.col("p95_latency_ms").alias("max_minute_p95"))
+    return exact.join(per_minute, exact["service"].eqNullSafe(per_minute["service"]), "left").select(
+        exact["service"], "events", "p95_latency_ms", "max_minute_p95")
+
+
+def approx_recent_p95(spark: SparkSession, folder: str) -> DataFrame:
+    return A.approx_p95(_recent_events(from_folder(spark, folder)))
+
+
+def approx_distinct_traces(spark: SparkSession, folder: str) -> DataFrame:
+    return A.approx_distinct_traces(from_folder(spark, folder).silver)
+
+
+def approx_top_error_messages(spark: SparkSession, folder: str) -> DataFrame:
+    return A.heavy_error_messages(from_folder(spark, folder).silver.where(S.is_error()))
+
+
+def _recent_events(layers) -> DataFrame:
+    """Silver rows whose event minute lies in the five minutes before the newest event."""
+    as_of = layers.newest_event_ts()
+    return layers.silver.where(minute_bucket("event_ts") >= shift_minutes(as_of, -D.RECENT_MINUTES))
+
+
+# ---------------------------------------------------------------- trends
+
+def rolling_health_5m(spark: SparkSession, folder: str) -> DataFrame:
+    return TR.rolling_health(from_folder(spark, folder).gold)
+
+
+def worst_service_history(spark: SparkSession, folder: str) -> DataFrame:
+    return TR.worst_service_history(from_folder(spark, folder).gold)
+
+
+def gold_gap_filled(spark: SparkSession, folder: str) -> DataFrame:
+    return TR.gap_filled(from_folder(spark, folder).gold)
+
+
+def late_data_changed_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold before and after the deliveries that landed after the median landing time."""
+    layers = from_folder(spark, folder)
+    cutoff = TR.lower_median(layers.records, "landed_at")
+    early = Layers(layers.records.where(F.col("landed_at") <= cutoff))
+    return TR.changed_buckets(early.gold, layers.gold)
+
+
+def latency_baseline_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return AN.latency_baseline_anomalies(from_folder(spark, folder).gold)
+
+
+# ---------------------------------------------------------------- semantic metrics
+
+def semantic_metrics_by_service(spark: SparkSession, folder: str) -> DataFrame:
+    return SEM.semantic_query(from_folder(spark, folder).serving, SEM.ALL_METRICS, ["service"])
+
+
+def semantic_metrics_by_minute(spark: SparkSession, folder: str) -> DataFrame:
+    return SEM.semantic_query(from_folder(spark, folder).serving, SEM.ALL_METRICS, ["minute_bucket"])
+
+
+def semantic_metrics_overall(spark: SparkSession, folder: str) -> DataFrame:
+    return SEM.semantic_query(from_folder(spark, folder).serving, SEM.ALL_METRICS)
+
+
+def semantic_metrics_by_service_minute(spark: SparkSession, folder: str) -> DataFrame:
+    return SEM.semantic_query(from_folder(spark, folder).serving, SEM.ALL_METRICS, ["service", "minute_bucket"])
+
+
+def semantic_recent_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    layers = from_folder(spark, folder)
+    recent = F.col("minute_bucket") >= shift_minutes(layers.newest_event_ts(), -D.RECENT_MINUTES)
+    return SEM.semantic_query(layers.serving, SEM.ALL_METRICS, ["service"], where=recent)
+
+
+def service_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    return SEM.service_scorecard(from_folder(spark, folder).serving)
+
+
+def semantic_facts(spark: SparkSession, folder: str) -> DataFrame:
+    return SEM.semantic_facts(from_folder(spark, folder).serving)
+
+
+# A metric request phrased in the model's synonyms, as a user would type it.
+SYNONYM_REQUEST = {"metrics": ("Traffic", "average error rate", "PEAK LATENCY", "total_errors"),
+                   "dimensions": ("component",)}
+
+
+def synonym_query(spark: SparkSession, folder: str) -> DataFrame:
+    return SEM.semantic_query(from_folder(spark, folder).serving, SYNONYM_REQUEST["metrics"],
+                              SYNONYM_REQUEST["dimensions"])
+
+
+def error_rate_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    return SEM.error_rate_comparison(from_folder(spark, folder).serving)
+
+
+# ---------------------------------------------------------------- incidents
+
+def degraded_minutes(spark: SparkSession, folder: str) -> DataFrame:
+    return I.degraded_minutes(from_folder(spark, folder).gold).drop("error_count")
+
+
+def incident_windows(spark: SparkSession, folder: str) -> DataFrame:
+    return I.incident_windows(I.degraded_minutes(from_folder(spark, folder).gold))
+
+
+def incident_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    degraded = I.degraded_minutes(from_folder(spark, folder).gold)
+    return I.incident_timeline(degraded, I.incident_windows(degraded))
+
+
+def incident_impact(spark: SparkSession, folder: str) -> DataFrame:
+    layers = from_folder(spark, folder)
+    return I.incident_impact(layers.silver, I.incident_windows(I.degraded_minutes(layers.gold)))
+
+
+def incident_report(spark: SparkSession, folder: str) -> DataFrame:
+    layers = from_folder(spark, folder)
+    return I.incident_report(layers.silver, I.incident_windows(I.degraded_minutes(layers.gold)))
+
+
+def incident_summary_by_service(spark: SparkSession, folder: str) -> DataFrame:
+    return I.incident_summary_by_service(incident_windows(spark, folder))
+
+
+def concurrent_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    return I.concurrent_incidents(incident_windows(spark, folder))
+
+
+def dependency_blast_radius(spark: SparkSession, folder: str) -> DataFrame:
+    return I.dependency_blast_radius(from_folder(spark, folder).silver)
+
+
+def recent_error_messages(spark: SparkSession, folder: str) -> DataFrame:
+    layers = from_folder(spark, folder)
+    return I.top_error_messages(I.recent_errors(layers.silver, layers.newest_event_ts()))
+
+
+def root_cause_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    layers = from_folder(spark, folder)
+    return I.cause_candidates(I.recent_errors(layers.silver, layers.newest_event_ts())).select(
+        "service", "dependency", "message", "errors", "status_500", "status_503", "p95_latency_ms", "share", "rank")
+
+
+def suspected_cause(spark: SparkSession, folder: str) -> DataFrame:
+    return I.suspected_cause(root_cause_candidates(spark, folder)).select(
+        "service", "dependency", "message", "errors", "share")
+
+
+def top_slowest_requests(spark: SparkSession, folder: str) -> DataFrame:
+    silver = from_folder(spark, folder).silver
+    return I.slowest_requests(silver)
+
+
+# ---------------------------------------------------------------- ingest audits
+
+def ingest_progress_report(spark: SparkSession, folder: str) -> DataFrame:
+    return AU.ingest_progress(read_log_records(spark, folder))
+
+
+def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
+    return bronze_src.rejected(read_log_records(spark, folder))
+
+
+def payload_key_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return AU.payload_key_drift(from_folder(spark, folder).bronze)
+
+
+def payload_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    return AU.payload_quality(from_folder(spark, folder).bronze)
+
+
+def ingest_gap_detection(spark: SparkSession, folder: str) -> DataFrame:
+    return AU.offset_gaps(read_log_records(spark, folder))
+
+
+def resume_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    return AU.resume_offsets(read_log_records(spark, folder))
+
+
+def channel_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return AU.channel_reconciliation(read_channel_status(spark, folder), read_log_records(spark, folder))
+
+
+def ingest_rate_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+    return AU.ingest_rate_per_minute(read_log_records(spark, folder))
+
+
+def dedup_decisions(spark: SparkSession, folder: str) -> DataFrame:
+    return AU.dedup_decisions(from_folder(spark, folder).typed)
+
+
+def duplicate_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    return AU.duplicate_delivery_report(from_folder(spark, folder).bronze)
+
+
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    return AU.late_arrival_report(from_folder(spark, folder).silver)
+
+
+def clock_skew_events(spark: SparkSession, folder: str) -> DataFrame:
+    return AU.clock_skew_events(from_folder(spark, folder).silver)
+
+
+def service_name_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return AU.service_name_anomalies(from_folder(spark, folder).silver, read_service_catalog(spark, folder))
+
+
+def endpoint_catalog_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return AU.endpoint_catalog_violations(from_folder(spark, folder).silver, read_service_catalog(spark, folder))
+
+
+def service_liveness(spark: SparkSession, folder: str) -> DataFrame:
+    layers = from_folder(spark, folder)
+    return AU.service_liveness(layers.bronze, layers.newest_landing())
+
+
+def layer_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
+    """The Silver/Gold invariants; raises LayerCheckFailed when one does not hold."""
+    layers = from_folder(spark, folder)
+    checks = AU.layer_consistency(layers.silver, layers.gold)
+    rows = AU.assert_consistent(checks)
+    return spark.createDataFrame(rows, checks.schema)
