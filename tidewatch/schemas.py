@@ -71,3 +71,11 @@ GOLD = T.StructType([
     T.StructField("p95_latency_ms", T.DoubleType()),
 ])
 GOLD_COLUMNS = tuple(f.name for f in GOLD.fields)
+
+# Runs of consecutive degraded minutes per service.
+INCIDENTS = T.StructType([
+    T.StructField("service", T.StringType()),
+    T.StructField("incident_start", T.TimestampNTZType()),
+    T.StructField("incident_end", T.TimestampNTZType()),
+    T.StructField("minutes", T.LongType()),
+])
