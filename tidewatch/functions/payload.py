@@ -30,17 +30,31 @@ def parse_payload(text: Column | str) -> Column:
     return F.try_parse_json(_col(text))
 
 
-def is_landable(text: Column | str, parsed: Column | str) -> Column:
-    """True when the text is strict JSON whose top level is an object.
+def _ends_cleanly(text: Column, parsed: Column) -> Column:
+    """True when nothing follows the parsed value but white space.
 
-    The variant parser stops after the first complete value, so text that
-    trails off after the closing brace is refused by the final check.
+    The variant parser stops after the first complete value, so the last
+    non-blank character of the text must be the one that closes that value.
     """
+    last = F.regexp_extract(text, r"(\S)\s*$", 1)
+    kind = F.schema_of_variant(parsed)
+    return (
+        F.when(kind.startswith("OBJECT"), last == "}")
+        .when(kind.startswith("ARRAY"), last == "]")
+        .when(kind == "STRING", last == '"')
+        .when(kind == "BOOLEAN", last == "e")
+        .when(kind == "VOID", last == "l")
+        .otherwise(last.rlike("[0-9.]"))
+    )
+
+
+def is_landable(text: Column | str, parsed: Column | str) -> Column:
+    """True when the text is strict JSON whose top level is an object."""
     text, parsed = _col(text), _col(parsed)
     return (
         parsed.isNotNull()
         & F.schema_of_variant(parsed).startswith("OBJECT")
-        & text.rlike(r"\}\s*$")
+        & (F.regexp_extract(text, r"(\S)\s*$", 1) == "}")
     )
 
 
@@ -53,13 +67,13 @@ def reject_reason(text: Column | str) -> Column:
     text = _col(text)
     parsed = parse_payload(text)
     top_keys = F.json_object_keys(text)
+    blank = F.trim(text, F.lit(" \t\n\r")) == ""
     return (
         F.when(text.isNull(), F.lit("null_payload"))
-        .when(F.trim(text, F.lit(" \t\n\r")) == "", F.lit("empty"))
+        .when(blank, F.lit("empty"))
         .when(is_landable(text, parsed), F.lit(None).cast("string"))
-        .when(parsed.isNotNull() | (F.lower(F.trim(text, F.lit(" \t\n\r"))) == "null"),
-              F.lit("not_object"))
-        .when(F.size(top_keys) > F.size(F.array_distinct(top_keys)), F.lit("duplicate_key"))
+        .when(parsed.isNotNull() & _ends_cleanly(text, parsed), F.lit("not_object"))
+        .when(parsed.isNull() & (F.size(top_keys) > F.size(F.array_distinct(top_keys))), F.lit("duplicate_key"))
         .otherwise(F.lit("invalid_json"))
     )
 

@@ -72,7 +72,8 @@ def worst_service_summary(worst: DataFrame) -> DataFrame:
     milliseconds, both rounding halves to even; a missing P95 prints as nan.
     """
     rate = F.format_string("%.1f%%", F.bround(F.col("error_rate") * 100, 1))
-    p95 = F.coalesce(F.format_string("%.0f", F.bround("p95_latency_ms", 0)), F.lit("nan"))
+    p95 = F.when(F.col("p95_latency_ms").isNull(), F.lit("nan")).otherwise(
+        F.format_string("%.0f", F.bround("p95_latency_ms", 0)))
     summary = F.concat(F.lit("Worst service right now: "), F.col("service"), F.lit(" — "), rate,
                        F.lit(" error rate, P95 latency "), p95, F.lit("ms"))
     return worst.select(summary.alias("summary"))
