@@ -17,7 +17,10 @@ MIN_ERROR_RATE = 0.5
 MIN_P95_MS = 1000.0
 MIN_REQUESTS = 1
 LEAD_MINUTES = 5
-_ONE_MINUTE = F.expr("INTERVAL 1 MINUTE")
+
+
+def _one_minute() -> Column:
+    return F.expr("INTERVAL 1 MINUTE")
 
 
 def degraded_minutes(gold: DataFrame, min_error_rate: float = MIN_ERROR_RATE,
@@ -60,7 +63,7 @@ def incident_minutes(incidents: DataFrame, lead_minutes: int = 0) -> DataFrame:
     first = shift_minutes("incident_start", -lead_minutes)
     last = F.timestamp_add("MINUTE", F.lit(-1), F.col("incident_end"))
     return incidents.select("service", "incident_start", "incident_end",
-                            F.explode(F.sequence(first, last, _ONE_MINUTE)).alias("minute_bucket"))
+                            F.explode(F.sequence(first, last, _one_minute())).alias("minute_bucket"))
 
 
 def incident_timeline(degraded: DataFrame, incidents: DataFrame, lead_minutes: int = LEAD_MINUTES) -> DataFrame:
@@ -139,7 +142,7 @@ def incident_report(silver: DataFrame, incidents: DataFrame) -> DataFrame:
     errors = _events_in_incidents(silver, incidents).where(S.is_error())
     cause = suspected_cause(cause_candidates(errors, ("service", "incident_start")), ("service", "incident_start"))
     timeline = F.sequence(F.col("incident_start"), F.timestamp_add("MINUTE", F.lit(-1), F.col("incident_end")),
-                          _ONE_MINUTE)
+                          _one_minute())
     cause_text = F.when(F.col("suspected_dependency").isNotNull(),
                         F.concat(F.lit("; suspected cause "), F.col("suspected_dependency"), F.lit(": "),
                                  F.col("suspected_message"))).otherwise(F.lit("; no dependency named"))

@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 from tidewatch.functions import stats as S
 from tidewatch.schemas import GOLD_COLUMNS
 
-_ONE_MINUTE = F.expr("INTERVAL 1 MINUTE")
+
+def _one_minute() -> Column:
+    return F.expr("INTERVAL 1 MINUTE")
 
 
 def _fan_out(gold: DataFrame, span_minutes: int) -> DataFrame:
     """Each keyed Gold row once per window end m with bucket <= m <= bucket + span."""
     ends = F.sequence(F.col("minute_bucket"), F.timestamp_add("MINUTE", F.lit(span_minutes), F.col("minute_bucket")),
-                      _ONE_MINUTE)
+                      _one_minute())
     return (gold.where(F.col("minute_bucket").isNotNull())
             .select("service", F.explode(ends).alias("window_end"), "request_count", "error_count", "p95_latency_ms"))
 
@@ -64,7 +66,7 @@ def gap_filled(gold: DataFrame, minutes: int = 60) -> DataFrame:
     first = F.timestamp_add("MINUTE", F.lit(-(minutes - 1)), newest)
     recent = gold.where(F.col("service").isNotNull() & (F.col("minute_bucket") >= first))
     grid = recent.select("service").distinct().select(
-        "service", F.explode(F.sequence(first, newest, _ONE_MINUTE)).alias("minute_bucket"))
+        "service", F.explode(F.sequence(first, newest, _one_minute())).alias("minute_bucket"))
     return (grid.join(recent, ["service", "minute_bucket"], "left")
             .select("service", "minute_bucket",
                     F.coalesce("request_count", F.lit(0)).cast("long").alias("request_count"),
