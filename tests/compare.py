@@ -12,7 +12,7 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else v
     if isinstance(v, pd.Timestamp):
         return None if pd.isna(v) else v.to_pydatetime()
     if v is pd.NaT:
@@ -42,15 +42,23 @@ def expected_rows(records: list[dict], columns) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, str(v)) if not isinstance(v, (int, float)) else (1, f"{v:030.6f}")
+    return tuple((0, "") if v is None else (1, str(v)) if not isinstance(v, (int, float)) else (1, f"{v:030.4f}")
                  for v in row)
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        return a is not None and b is not None and math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same(df, records: list[dict], columns=None):
     columns = columns or df.columns
     got = rows_of(df, columns)
     want = expected_rows(records, columns)
-    if got != want:
+    if len(got) != len(want) or not all(_close(g, w) for g, w in zip(got, want)):
         missing = [r for r in want if r not in got][:5]
         extra = [r for r in got if r not in want][:5]
         raise AssertionError(f"{len(got)} rows vs {len(want)} expected\nmissing: {missing}\nextra: {extra}")

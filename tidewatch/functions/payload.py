@@ -30,13 +30,21 @@ def parse_payload(text: Column | str) -> Column:
     return F.try_parse_json(_col(text))
 
 
+_JSON_BLANKS = " \t\n\r"
+
+
+def _last_char(text: Column) -> Column:
+    """The last character that is not JSON white space ('' for blank text)."""
+    return F.substring(F.rtrim(text, F.lit(_JSON_BLANKS)), -1, 1)
+
+
 def _ends_cleanly(text: Column, parsed: Column) -> Column:
     """True when nothing follows the parsed value but white space.
 
     The variant parser stops after the first complete value, so the last
     non-blank character of the text must be the one that closes that value.
     """
-    last = F.regexp_extract(text, r"(\S)\s*$", 1)
+    last = _last_char(text)
     kind = F.schema_of_variant(parsed)
     return (
         F.when(kind.startswith("OBJECT"), last == "}")
@@ -51,11 +59,7 @@ def _ends_cleanly(text: Column, parsed: Column) -> Column:
 def is_landable(text: Column | str, parsed: Column | str) -> Column:
     """True when the text is strict JSON whose top level is an object."""
     text, parsed = _col(text), _col(parsed)
-    return (
-        parsed.isNotNull()
-        & F.schema_of_variant(parsed).startswith("OBJECT")
-        & (F.regexp_extract(text, r"(\S)\s*$", 1) == "}")
-    )
+    return F.schema_of_variant(parsed).startswith("OBJECT") & F.rtrim(text, F.lit(_JSON_BLANKS)).endswith("}")
 
 
 def reject_reason(text: Column | str) -> Column:
@@ -67,7 +71,7 @@ def reject_reason(text: Column | str) -> Column:
     text = _col(text)
     parsed = parse_payload(text)
     top_keys = F.json_object_keys(text)
-    blank = F.trim(text, F.lit(" \t\n\r")) == ""
+    blank = F.trim(text, F.lit(_JSON_BLANKS)) == ""
     return (
         F.when(text.isNull(), F.lit("null_payload"))
         .when(blank, F.lit("empty"))

@@ -49,11 +49,7 @@ def load_bronze(store: TableStore, records: DataFrame) -> dict:
     The counts are observed during the write itself, in the same pass.
     """
     obs = Observation("bronze_load")
-    parsed = bronze_src.with_parsed(records).observe(
-        obs, F.count(F.lit(1)).alias("records"), F.count_if(~F.col("landable")).alias("rejected"))
-    landed = parsed.where("landable").select(F.col("parsed").alias("raw_payload"), "landed_at", "channel",
-                                             "offset_token")
-    store.append("bronze", landed)
+    store.append("bronze", bronze_src.land(records, obs))
     return obs.get
 
 

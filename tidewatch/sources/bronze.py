@@ -7,7 +7,9 @@ reason.  Bronze keeps every delivery, redeliveries and replays included.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidewatch.functions import payload as P
@@ -15,21 +17,30 @@ from tidewatch.functions import payload as P
 _META = ("landed_at", "channel", "offset_token")
 
 
-def with_parsed(records: DataFrame) -> DataFrame:
-    """Add `parsed` (the variant payload) and `landable` to channel records."""
-    parsed = P.parse_payload("raw_payload")
-    return records.withColumn("parsed", parsed).withColumn(
-        "landable", F.coalesce(P.is_landable("raw_payload", "parsed"), F.lit(False))
-    )
+def with_parsed(records: DataFrame, observation: Observation | str | None = None) -> DataFrame:
+    """Add `parsed` (the variant payload) and `landable`, and count both outcomes.
+
+    The counts (`records`, `rejected`) are observed metrics computed in the
+    same pass; pass an `Observation` (batch) or a name (streaming progress) to
+    read them.  The observation point also keeps later filters on `landable`
+    above the parse, so each payload is parsed once, on the partitions the
+    input was spread over.
+    """
+    parsed = records.withColumn("parsed", P.parse_payload("raw_payload"))
+    flagged = parsed.withColumn("landable", F.coalesce(P.is_landable("raw_payload", "parsed"), F.lit(False)))
+    name = observation if observation is not None else f"landing_{uuid.uuid4().hex[:12]}"
+    return flagged.observe(name, F.count(F.lit(1)).alias("records"),
+                           F.count_if(~F.col("landable")).alias("rejected"))
+
 
+def landed_rows(flagged: DataFrame) -> DataFrame:
+    """Bronze columns of the landable rows of `with_parsed` output."""
+    return flagged.where(F.col("landable")).select(F.col("parsed").alias("raw_payload"), *_META)
 
-def land(records: DataFrame) -> DataFrame:
+
+def land(records: DataFrame, observation: Observation | str | None = None) -> DataFrame:
     """Bronze rows of the landable deliveries: raw_payload variant plus landing columns."""
-    return (
-        with_parsed(records)
-        .where(F.col("landable"))
-        .select(F.col("parsed").alias("raw_payload"), *_META)
-    )
+    return landed_rows(with_parsed(records, observation))
 
 
 def rejected(records: DataFrame) -> DataFrame:
