@@ -1,8 +1,9 @@
 """Ingest and data-quality audits over channel deliveries, Bronze and Silver.
 
 Per-channel questions are answered with two-level aggregates (first by
-channel and offset or event id, then by channel) so a channel carrying a
-third of all deliveries never funnels its rows through one task.
+channel and offset or event id, then by channel), and offsets are ordered
+only within fixed-size blocks, so a channel carrying a third of all
+deliveries never funnels its rows through one task.
 """
 
 from __future__ import annotations
@@ -35,43 +36,45 @@ def _distinct_offsets(records: DataFrame) -> DataFrame:
     return records.select("channel", "offset_token").where(F.col("offset_token").isNotNull()).distinct()
 
 
-def _gap_edges(offsets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Offsets right after a present one that are missing (gap starts), and
-    offsets right before a present one that are missing (gap ends), limited
-    to the channel's own range.  Found with anti-joins, no ordering needed."""
-    bounds = offsets.groupBy("channel").agg(F.min("offset_token").alias("lo"), F.max("offset_token").alias("hi"))
-    present = offsets.select("channel", F.col("offset_token").alias("probe"))
-    starts = (offsets.select("channel", (F.col("offset_token") + 1).alias("probe"))
-              .join(present, ["channel", "probe"], "left_anti")
-              .join(bounds, "channel").where(F.col("probe") < F.col("hi"))
-              .select("channel", F.col("probe").alias("gap_start")))
-    ends = (offsets.select("channel", (F.col("offset_token") - 1).alias("probe"))
-            .join(present, ["channel", "probe"], "left_anti")
-            .join(bounds, "channel").where(F.col("probe") > F.col("lo"))
-            .select("channel", F.col("probe").alias("gap_end")))
-    return starts, ends
-
-
-def offset_gaps(records: DataFrame) -> DataFrame:
+# Offsets are ordered within blocks of this many consecutive values, so no
+# ordered window ever holds more than one block of one channel.
+OFFSET_BLOCK = 1 << 20
+
+
+def _with_previous(offsets: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
+    """Each distinct offset with the previous present offset of its channel.
+
+    Within a block the previous offset is a windowed lag; the first offset of
+    a block takes the greatest offset of the nearest earlier non-empty block,
+    found over the per-block maxima (one row per block, not per delivery).
+    """
+    blocked = offsets.withColumn("_block", F.floor(F.col("offset_token") / block))
+    in_block = Window.partitionBy("channel", "_block").orderBy("offset_token")
+    maxima = blocked.groupBy("channel", "_block").agg(F.max("offset_token").alias("_block_max"))
+    by_block = Window.partitionBy("channel").orderBy("_block")
+    carried = maxima.select("channel", "_block", F.lag("_block_max").over(by_block).alias("_carried"))
+    return (blocked.withColumn("_prev", F.lag("offset_token").over(in_block))
+            .join(carried, ["channel", "_block"])
+            .select("channel", "offset_token", F.coalesce("_prev", "_carried").alias("previous")))
+
+
+def offset_gaps(records: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     """Maximal runs of missing offsets strictly inside each channel's range.
 
-    Only gap edges are ordered: the k-th start of a channel pairs with its
-    k-th end, and edges are as many as gaps, not as many as deliveries.
+    A gap lies between each present offset and the previous present one
+    whenever they are more than one apart.
     """
-    starts, ends = _gap_edges(_distinct_offsets(records))
-    ws = Window.partitionBy("channel").orderBy("gap_start")
-    we = Window.partitionBy("channel").orderBy("gap_end")
-    s = starts.withColumn("_k", F.row_number().over(ws))
-    e = ends.withColumn("_k", F.row_number().over(we))
-    return (s.join(e, ["channel", "_k"])
-            .select("channel", "gap_start", "gap_end", (F.col("gap_end") - F.col("gap_start") + 1).alias("missing")))
+    return (_with_previous(_distinct_offsets(records), block)
+            .where(F.col("offset_token") - F.col("previous") > 1)
+            .select("channel", (F.col("previous") + 1).alias("gap_start"),
+                    (F.col("offset_token") - 1).alias("gap_end"),
+                    (F.col("offset_token") - F.col("previous") - 1).alias("missing")))
 
 
 def resume_offsets(records: DataFrame) -> DataFrame:
     """Per channel: first offset, end of the contiguous prefix, max and distinct offsets."""
     offsets = _distinct_offsets(records)
-    starts, _ = _gap_edges(offsets)
-    first_gap = starts.groupBy("channel").agg(F.min("gap_start").alias("_first_gap"))
+    first_gap = offset_gaps(records).groupBy("channel").agg(F.min("gap_start").alias("_first_gap"))
     stats = offsets.groupBy("channel").agg(F.min("offset_token").alias("first_offset"),
                                            F.max("offset_token").alias("max_offset"),
                                            F.count(F.lit(1)).alias("distinct_offsets"))

@@ -96,23 +96,46 @@ def changed_buckets(before: DataFrame, after: DataFrame) -> DataFrame:
                     F.col("a_request_count").alias("request_count_after")))
 
 
-def lower_median(df: DataFrame, col: str) -> Column:
-    """Exact lower median (position floor((n-1)/2) ascending) as a scalar subquery.
+# Exact selection narrows the value range by this many bits per pass.
+_SELECT_BITS = 16
+
+
+def kth_smallest_micros(values: DataFrame, k: int) -> int | None:
+    """The k-th smallest (0-based) of a column of longs, exactly, as a Python int.
 
-    Two-level selection: per-minute counts locate the minute that holds the
-    target position, then only that minute's rows are ranked.  No step
-    gathers all values into one buffer.
+    Radix selection: each pass counts rows per bucket of the current range
+    (a distributed aggregate returning at most 2^16 rows), keeps the bucket
+    holding position k and narrows the range to it.  Four passes resolve any
+    64-bit range to a single value.  No task ever holds more than one pass's
+    bucket counts, however many rows share a minute or a second.
     """
-    vals = df.select(F.col(col).alias("v")).where(F.col("v").isNotNull())
-    target = vals.agg(F.floor((F.count(F.lit(1)) - 1) / 2)).scalar()
-    per_minute = vals.groupBy(F.date_trunc("minute", "v").cast("timestamp_ntz").alias("m")).agg(
-        F.count(F.lit(1)).alias("n"))
-    running = Window.orderBy("m").rowsBetween(Window.unboundedPreceding, 0)
-    located = (per_minute.withColumn("_through", F.sum("n").over(running))
-               .withColumn("_before", F.col("_through") - F.col("n"))
-               .where((F.col("_before") <= target) & (target < F.col("_through"))))
-    bucket = located.agg(F.max("m")).scalar()
-    skip = located.agg(F.max("_before")).scalar()
-    in_bucket = vals.where(F.date_trunc("minute", "v").cast("timestamp_ntz") == bucket)
-    ranked = in_bucket.withColumn("_i", F.row_number().over(Window.orderBy("v")) - 1)
-    return ranked.where(F.col("_i") == target - skip).agg(F.max("v")).scalar()
+    v = F.col("v")
+    lo = values.agg(F.min(v)).first()[0]
+    if lo is None:
+        return None
+    for shift in (48, 32, 16, 0):
+        rel = v - F.lit(lo)
+        in_range = rel >= 0
+        if shift < 48:
+            in_range = in_range & (F.shiftright(rel, shift + _SELECT_BITS) == 0)
+        counts = (values.where(in_range).groupBy(F.shiftright(rel, shift).alias("b"))
+                  .agg(F.count(F.lit(1)).alias("n")))
+        running = Window.orderBy("b").rowsBetween(Window.unboundedPreceding, 0)
+        hit = (counts.withColumn("_through", F.sum("n").over(running))
+               .where((F.col("_through") - F.col("n") <= k) & (F.lit(k) < F.col("_through")))
+               .select("b", (F.col("_through") - F.col("n")).alias("_before")).first())
+        if hit is None:
+            return None
+        lo, k = lo + (hit["b"] << shift), k - hit["_before"]
+    return lo
+
+
+def lower_median(df: DataFrame, col: str) -> Column:
+    """Exact lower median (position floor((n-1)/2) ascending) of a timestamp column, as a literal."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    values = df.select(F.timestamp_diff("MICROSECOND", epoch, F.col(col)).alias("v")).where(F.col("v").isNotNull())
+    n = values.count()
+    if n == 0:
+        return F.lit(None).cast("timestamp_ntz")
+    micros = kth_smallest_micros(values, (n - 1) // 2)
+    return F.timestamp_add("MICROSECOND", F.lit(micros), epoch)
