@@ -42,12 +42,12 @@ def gold_layer(spark: SparkSession, folder: str) -> DataFrame:
 
 def recent_health(spark: SparkSession, folder: str) -> DataFrame:
     """Per service over the five minutes before the newest event."""
-    layers = from_folder(spark, folder)
+    layers = from_folder(spark, folder, reuse=True)
     return D.recent_health(layers.serving, layers.newest_event_ts())
 
 
 def worst_service(spark: SparkSession, folder: str) -> DataFrame:
-    layers = from_folder(spark, folder)
+    layers = from_folder(spark, folder, reuse=True)
     return D.worst_service(D.recent_health(layers.serving, layers.newest_event_ts()))
 
 
@@ -56,12 +56,12 @@ def worst_service_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rank_services(spark: SparkSession, folder: str) -> DataFrame:
-    layers = from_folder(spark, folder)
+    layers = from_folder(spark, folder, reuse=True)
     return D.rank_services(D.recent_health(layers.serving, layers.newest_event_ts()))
 
 
 def layer_freshness(spark: SparkSession, folder: str) -> DataFrame:
-    layers = from_folder(spark, folder)
+    layers = from_folder(spark, folder, reuse=True)
     return D.layer_freshness(layers.bronze, layers.silver, layers.gold, layers.serving,
                              layers.newest_landing())
 
@@ -80,12 +80,12 @@ def layer_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def layer_row_count(spark: SparkSession, folder: str) -> DataFrame:
-    layers = from_folder(spark, folder)
+    layers = from_folder(spark, folder, reuse=True)
     return D.layer_row_count(layers.bronze, layers.silver, layers.gold, layers.serving)
 
 
 def silent_services(spark: SparkSession, folder: str) -> DataFrame:
-    layers = from_folder(spark, folder)
+    layers = from_folder(spark, folder, reuse=True)
     return D.silent_services(layers.serving, read_service_catalog(spark, folder), layers.newest_event_ts())
 
 
@@ -119,14 +119,14 @@ def latency_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def region_health(spark: SparkSession, folder: str) -> DataFrame:
     """Per service and region over the recent window, exact P95 over its events."""
-    layers = from_folder(spark, folder)
+    layers = from_folder(spark, folder, reuse=True)
     return _recent_events(layers).transform(
         lambda df: H.health_by(df, ["service", "region"], "requests", "errors"))
 
 
 def true_recent_p95(spark: SparkSession, folder: str) -> DataFrame:
     """Exact P95 over all recent events next to the worst per-minute P95."""
-    layers = from_folder(spark, folder)
+    layers = from_folder(spark, folder, reuse=True)
     exact = _recent_events(layers).groupBy("service").agg(
         F.count(F.lit(1)).alias("events"), S.p95().alias("p95_latency_ms"))
     per_minute = D.recent_health(layers.serving, layers.newest_event_ts()).select(
@@ -136,7 +136,7 @@ def true_recent_p95(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_recent_p95(spark: SparkSession, folder: str) -> DataFrame:
-    return A.approx_p95(_recent_events(from_folder(spark, folder)))
+    return A.approx_p95(_recent_events(from_folder(spark, folder, reuse=True)))
 
 
 def approx_distinct_traces(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,7 +198,7 @@ def semantic_metrics_by_service_minute(spark: SparkSession, folder: str) -> Data
 
 
 def semantic_recent_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    layers = from_folder(spark, folder)
+    layers = from_folder(spark, folder, reuse=True)
     recent = F.col("minute_bucket") >= shift_minutes(layers.newest_event_ts(), -D.RECENT_MINUTES)
     return SEM.semantic_query(layers.serving, SEM.ALL_METRICS, ["service"], where=recent)
 
@@ -241,12 +241,12 @@ def incident_timeline(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incident_impact(spark: SparkSession, folder: str) -> DataFrame:
-    layers = from_folder(spark, folder)
+    layers = from_folder(spark, folder, reuse=True)
     return I.incident_impact(layers.silver, I.incident_windows(I.degraded_minutes(layers.gold)))
 
 
 def incident_report(spark: SparkSession, folder: str) -> DataFrame:
-    layers = from_folder(spark, folder)
+    layers = from_folder(spark, folder, reuse=True)
     return I.incident_report(layers.silver, I.incident_windows(I.degraded_minutes(layers.gold)))
 
 
@@ -263,12 +263,12 @@ def dependency_blast_radius(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recent_error_messages(spark: SparkSession, folder: str) -> DataFrame:
-    layers = from_folder(spark, folder)
+    layers = from_folder(spark, folder, reuse=True)
     return I.top_error_messages(I.recent_errors(layers.silver, layers.newest_event_ts()))
 
 
 def root_cause_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    layers = from_folder(spark, folder)
+    layers = from_folder(spark, folder, reuse=True)
     return I.cause_candidates(I.recent_errors(layers.silver, layers.newest_event_ts())).select(
         "service", "dependency", "message", "errors", "status_500", "status_503", "p95_latency_ms", "share", "rank")
 
@@ -348,7 +348,7 @@ def service_liveness(spark: SparkSession, folder: str) -> DataFrame:
 
 def layer_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
     """The Silver/Gold invariants; raises LayerCheckFailed when one does not hold."""
-    layers = from_folder(spark, folder)
+    layers = from_folder(spark, folder, reuse=True)
     checks = AU.layer_consistency(layers.silver, layers.gold)
     rows = AU.assert_consistent(checks)
     return spark.createDataFrame(rows, checks.schema)

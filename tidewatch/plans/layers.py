@@ -21,7 +21,17 @@ from tidewatch.sources import channel
 
 @dataclass
 class Layers:
+    """Lazy layers over channel records.
+
+    With `reuse`, Silver is computed once and checkpointed to the shared
+    checkpoint folder (cutting its lineage), for jobs that read it in more
+    than one branch, for example a scalar subquery plus the main plan; each
+    branch then scans the checkpoint instead of parsing and deduplicating
+    the input again.
+    """
+
     records: DataFrame
+    reuse: bool = False
 
     @cached_property
     def bronze(self) -> DataFrame:
@@ -34,7 +44,8 @@ class Layers:
 
     @cached_property
     def silver(self) -> DataFrame:
-        return silver_ops.dedup_latest(self.typed)
+        silver = silver_ops.dedup_latest(self.typed)
+        return silver.checkpoint(eager=True) if self.reuse else silver
 
     @cached_property
     def gold(self) -> DataFrame:
@@ -53,5 +64,5 @@ class Layers:
         return self.records.agg(F.max("landed_at")).scalar()
 
 
-def from_folder(spark: SparkSession, folder: str) -> Layers:
-    return Layers(channel.read_log_records(spark, folder))
+def from_folder(spark: SparkSession, folder: str, reuse: bool = False) -> Layers:
+    return Layers(channel.read_log_records(spark, folder), reuse)
