@@ -530,3 +530,51 @@ def test_approximations_stay_within_bounds(spark, case):
             assert m not in got
     for m, est in got.items():
         assert abs(est - counts[m]) <= 0.005 * total
+
+
+def test_error_budget_burn(spark, case):
+    targets = {1: 0.999, 2: 0.995, 3: 0.99}
+    tiers = {r.service: int(r.tier) for r in case.catalog.itertuples()}
+
+    def totals(minutes):
+        out = defaultdict(lambda: [0, 0])
+        for g in case.gold:
+            if g["minute_bucket"] is not None and g["minute_bucket"] >= case.as_of - minutes * MIN:
+                out[g["service"]][0] += g["request_count"]
+                out[g["service"]][1] += g["error_count"]
+        return out
+
+    short, long = totals(5), totals(60)
+    want = []
+    for svc, (req, err) in long.items():
+        if svc not in tiers:
+            continue
+        target = targets.get(tiers[svc], 0.99)
+        budget = 1 - target
+        rs, es = short.get(svc, [0, 0])
+        rate_s = es / rs if rs else 0.0
+        rate_l = err / req if req else 0.0
+        want.append(dict(service=svc, tier=tiers[svc], slo_target=target, requests_short=rs, error_rate_short=rate_s,
+                         burn_rate_short=rate_s / budget, requests_long=req, error_rate_long=rate_l,
+                         burn_rate_long=rate_l / budget,
+                         page=rate_s / budget >= 14.4 and rate_l / budget >= 14.4))
+    assert_same(jobs.error_budget_burn(spark, case.folder), want)
+
+
+def test_team_health(spark, case):
+    teams = {r.service: r.team for r in case.catalog.itertuples()}
+    per = defaultdict(lambda: [0, 0])
+    for g in case.gold:
+        if g["minute_bucket"] is not None and g["minute_bucket"] >= case.as_of - 5 * MIN and g["service"] in teams:
+            per[g["service"]][0] += g["request_count"]
+            per[g["service"]][1] += g["error_count"]
+    by_team = defaultdict(list)
+    for svc, (req, err) in per.items():
+        by_team[teams[svc]].append((svc, req, err, err / req if req else 0.0))
+    want = []
+    for team, rows in by_team.items():
+        worst = sorted(rows, key=lambda r: (-r[3], r[0]))[0]
+        req, err = sum(r[1] for r in rows), sum(r[2] for r in rows)
+        want.append(dict(team=team, services=len(rows), requests=req, errors=err, error_rate=err / req if req else 0.0,
+                         worst_service=worst[0], worst_error_rate=worst[3]))
+    assert_same(jobs.team_health(spark, case.folder), want)

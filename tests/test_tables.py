@@ -13,8 +13,9 @@ from compare import rows_of
 from fixtures import at, golden_rows, records
 from tidewatch import schemas
 from tidewatch.operators import audit as AU
+from tidewatch.operators import dashboard as D
 from tidewatch.plans import build
-from tidewatch.plans.layers import Layers
+from tidewatch.plans.layers import Layers, StoredLayers
 from tidewatch.sources.channel import read_log_records
 from tidewatch.sources.tables import TableStore
 
@@ -82,3 +83,12 @@ def test_bronze_load_counts_rejects(spark, scratch):
     counts = build.load_bronze(store, records(spark, rows))
     assert counts == {"records": 16, "rejected": 2}
     assert store.read("bronze").count() == 14
+
+
+def test_queries_run_on_stored_layers(spark, scratch):
+    store = _store(spark, scratch)
+    recs = records(spark, golden_rows())
+    build.build_all(store, recs)
+    stored, lazy = StoredLayers(store), Layers(recs)
+    assert rows_of(D.recent_health(stored.serving, stored.newest_event_ts())) == \
+        rows_of(D.recent_health(lazy.serving, lazy.newest_event_ts()))

@@ -21,6 +21,7 @@ from tidewatch.operators import dashboard as D
 from tidewatch.operators import health as H
 from tidewatch.operators import incidents as I
 from tidewatch.operators import semantic as SEM
+from tidewatch.operators import slo as SLO
 from tidewatch.operators import trends as TR
 from tidewatch.plans.layers import Layers, from_folder
 from tidewatch.schemas import GOLD_COLUMNS, SILVER_COLUMNS
@@ -352,3 +353,17 @@ def layer_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
     checks = AU.layer_consistency(layers.silver, layers.gold)
     rows = AU.assert_consistent(checks)
     return spark.createDataFrame(rows, checks.schema)
+
+
+# ---------------------------------------------------------------- objectives
+
+def error_budget_burn(spark: SparkSession, folder: str) -> DataFrame:
+    """Short- and long-window error-budget burn per catalogued service, with a page flag."""
+    layers = from_folder(spark, folder, reuse=True)
+    return SLO.error_budget_burn(layers.serving, read_service_catalog(spark, folder), layers.newest_event_ts())
+
+
+def team_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Recent health per owning team, with each team's worst service."""
+    layers = from_folder(spark, folder, reuse=True)
+    return SLO.team_health(layers.serving, read_service_catalog(spark, folder), layers.newest_event_ts())

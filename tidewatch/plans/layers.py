@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from tidewatch.operators import health, silver as silver_ops
 from tidewatch.sources import bronze as bronze_src
+from tidewatch.schemas import GOLD_COLUMNS, SILVER_COLUMNS
 from tidewatch.sources import channel
+from tidewatch.sources.tables import TableStore
 
 
 @dataclass
@@ -66,3 +68,41 @@ class Layers:
 
 def from_folder(spark: SparkSession, folder: str, reuse: bool = False) -> Layers:
     return Layers(channel.read_log_records(spark, folder), reuse)
+
+
+class StoredLayers:
+    """The same layer interface over tables a batch build or the stream maintains.
+
+    This is how dashboards and incident queries run in production: they scan
+    the stored Silver, Gold and Serving tables (pruned by hour partition and
+    column) instead of parsing raw deliveries again.
+    """
+
+    def __init__(self, store: TableStore):
+        self.store = store
+
+    @property
+    def bronze(self) -> DataFrame:
+        return self.store.read("bronze")
+
+    @property
+    def typed(self) -> DataFrame:
+        return silver_ops.typed_requests(self.bronze)
+
+    @property
+    def silver(self) -> DataFrame:
+        return self.store.read("silver").select(*SILVER_COLUMNS)
+
+    @property
+    def gold(self) -> DataFrame:
+        return self.store.read("gold").select(*GOLD_COLUMNS)
+
+    @property
+    def serving(self) -> DataFrame:
+        return self.store.read("serving").select(*GOLD_COLUMNS)
+
+    def newest_event_ts(self) -> Column:
+        return self.silver.agg(F.max("event_ts")).scalar()
+
+    def newest_landing(self) -> Column:
+        return self.bronze.agg(F.max("landed_at")).scalar()
