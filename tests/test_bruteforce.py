@@ -578,3 +578,80 @@ def test_team_health(spark, case):
         want.append(dict(team=team, services=len(rows), requests=req, errors=err, error_rate=err / req if req else 0.0,
                          worst_service=worst[0], worst_error_rate=worst[3]))
     assert_same(jobs.team_health(spark, case.folder), want)
+
+
+def test_liveness_and_feed(spark, case):
+    as_of = case.records.landed_at.max().to_pydatetime()
+
+    def crossed(a, b):
+        return int((b.replace(microsecond=0) - a.replace(microsecond=0)).total_seconds())
+
+    per = defaultdict(lambda: [None, None])
+    for b in case.bronze:
+        svc = b["obj"].get("service")
+        if not isinstance(svc, str):
+            continue
+        landed = ts(b["landed_at"])
+        slot = 0 if b["obj"].get("level") == "HEARTBEAT" else 1
+        per[svc][slot] = landed if per[svc][slot] is None else max(per[svc][slot], landed)
+    want = [dict(service=s, last_heartbeat_at=h, last_request_at=r,
+                 quiet_seconds=crossed(max(x for x in (h, r) if x is not None), as_of)) for s, (h, r) in per.items()]
+    assert_same(jobs.service_liveness(spark, case.folder), want)
+
+    newest = sorted(case.bronze, key=lambda b: (ts(b["landed_at"]), [-ord(c) for c in b["channel"]], b["offset_token"]),
+                    reverse=True)[:15]
+    want = [dict(service=brute.as_text(b["obj"], "service"), level=brute.as_text(b["obj"], "level"),
+                 status_code=brute.as_whole(b["obj"], "status_code"), endpoint=brute.as_text(b["obj"], "endpoint"),
+                 seconds_ago=crossed(ts(b["landed_at"]), as_of)) for b in newest]
+    assert_same(jobs.live_feed(spark, case.folder), want)
+
+
+def test_payload_quality(spark, case):
+    want = []
+    for field, typer, numeric in (("event_ts", brute.as_utc, False), ("status_code", brute.as_whole, True),
+                                  ("latency_ms", brute.as_whole, True)):
+        absent = uncastable = from_text = rounded = 0
+        for b in case.bronze:
+            v = b["obj"].get(field)
+            if v is None:
+                absent += 1
+                continue
+            typed = typer(b["obj"], field)
+            if typed is None:
+                uncastable += 1
+                continue
+            from_text += isinstance(v, str)
+            if numeric:
+                try:
+                    from decimal import Decimal
+                    d = Decimal(v.strip() if isinstance(v, str) else repr(v))
+                    rounded += d != d.to_integral_value()
+                except ArithmeticError:
+                    pass
+        want.append(dict(field=field, absent=absent, uncastable=uncastable, from_text=from_text, rounded=rounded))
+    assert_same(jobs.payload_quality_report(spark, case.folder), want)
+
+
+def test_incident_report_and_summary(spark, case):
+    runs = incidents_of(case.gold)
+    want, summary = [], defaultdict(list)
+    for run in runs:
+        rows = [r for r in case.silver_rows if r["service"] == run["service"] and r["event_ts"] is not None
+                and run["incident_start"] <= r["event_ts"] < run["incident_end"]]
+        errs = [r for r in rows if r["status_code"] is not None and r["status_code"] >= 500]
+        pairs = Counter((r["dependency"], r["message"]) for r in errs)
+        ranked = sorted(pairs.items(), key=lambda kv: (-kv[1], kv[0][0] is None, kv[0][0] or "",
+                                                       kv[0][1] is None, kv[0][1] or ""))
+        named = [k for k, _ in ranked if k[0] is not None]
+        h = health(rows, "requests", "errors")
+        minutes = [run["incident_start"] + i * MIN for i in range(run["minutes"])]
+        want.append(dict(run, **h, timeline=minutes, suspected_dependency=named[0][0] if named else None,
+                         suspected_message=named[0][1] if named else None))
+        summary[run["service"]].append(run)
+    cols = ["service", "incident_start", "incident_end", "requests", "errors", "error_rate", "p95_latency_ms",
+            "timeline", "suspected_dependency", "suspected_message"]
+    assert_same(jobs.incident_report(spark, case.folder), want, cols)
+    want = [dict(service=s, incidents=len(rs), degraded_minutes=sum(r["minutes"] for r in rs),
+                 longest_minutes=max(r["minutes"] for r in rs), first_start=min(r["incident_start"] for r in rs),
+                 last_end=max(r["incident_end"] for r in rs)) for s, rs in summary.items()]
+    assert_same(jobs.incident_summary_by_service(spark, case.folder), want)

@@ -184,8 +184,8 @@ def dedup_decisions(typed: DataFrame) -> DataFrame:
 
 def duplicate_delivery_report(bronze: DataFrame) -> DataFrame:
     """Per channel: deliveries, distinct ids, ids delivered twice or more, longest redelivery delay."""
-    per_id = (bronze.select("channel", P.field_text("raw_payload", "event_id").alias("event_id"), "landed_at")
-              .where(F.col("event_id").isNotNull())
+    per_id = (bronze.where(P.is_json_string("raw_payload", "event_id"))
+              .select("channel", P.field_text("raw_payload", "event_id").alias("event_id"), "landed_at")
               .groupBy("channel", "event_id")
               .agg(F.count(F.lit(1)).alias("n"), exact_seconds(F.min("landed_at"), F.max("landed_at")).alias("span")))
     return (per_id.groupBy("channel")
@@ -238,8 +238,8 @@ def service_liveness(bronze: DataFrame, as_of: Column) -> DataFrame:
     """Per sending service: last heartbeat, last request and seconds quiet."""
     v = F.col("raw_payload")
     is_hb = F.coalesce(P.field_text(v, "level") == "HEARTBEAT", F.lit(False))
-    return (bronze.select(P.field_text(v, "service").alias("service"), is_hb.alias("_hb"), "landed_at")
-            .where(F.col("service").isNotNull())
+    return (bronze.where(P.is_json_string(v, "service"))
+            .select(P.field_text(v, "service").alias("service"), is_hb.alias("_hb"), "landed_at")
             .groupBy("service")
             .agg(F.max(F.when(F.col("_hb"), F.col("landed_at"))).alias("last_heartbeat_at"),
                  F.max(F.when(~F.col("_hb"), F.col("landed_at"))).alias("last_request_at"))
