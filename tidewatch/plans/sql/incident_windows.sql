@@ -1,10 +1 @@
-SELECT service, min(minute_bucket) AS incident_start,
-       min(minute_bucket) + count(*) * INTERVAL 1 MINUTE AS incident_end, count(*)::BIGINT AS minutes
-FROM (
-    SELECT service, minute_bucket,
-           minute_bucket - (row_number() OVER (PARTITION BY service ORDER BY minute_bucket)) * INTERVAL 1 MINUTE AS island
-    FROM gold
-    WHERE service IS NOT NULL AND minute_bucket IS NOT NULL
-      AND request_count >= 1 AND (error_rate >= 0.5 OR COALESCE(p95_latency_ms >= 1000, false))
-)
-GROUP BY service, island
+SELECT * FROM incidents
