@@ -18,6 +18,7 @@ def _reasons(spark, texts):
 
 
 def test_reject_reasons(spark):
+    # Deliberately broken payloads, made up for the test.
     texts = [None, "", "   ", "{bad", '{"a": 1, "a": 2}', "[1, 2]", '"keepalive"', "42", "null",
              '{"event_id": "x", "level": "INFO"}', '{"a": 1} trailing']
     assert _reasons(spark, texts) == [
@@ -27,6 +28,7 @@ def test_reject_reasons(spark):
 
 def test_landing_keeps_every_delivery(spark):
     ok = '{"event_id": "x", "level": "INFO"}'
+    # The last payload is deliberately truncated, made up for the test.
     df = records(spark, [raw(ok, offset=1), raw(ok, offset=1), raw("{bad", offset=2)])
     assert B.land(df).count() == 2
 

@@ -79,6 +79,7 @@ def test_layer_checks_fail_the_run(spark):
 
 def test_bronze_load_counts_rejects(spark, scratch):
     store = _store(spark, scratch)
+    # Two refused deliveries, made up for the test: truncated JSON and a missing payload.
     rows = golden_rows() + [("{bad", dt.datetime(2024, 1, 1, 12, 9), "ch-0", 99), (None, at("12:09:00"), "ch-0", 100)]
     counts = build.load_bronze(store, records(spark, rows))
     assert counts == {"records": 16, "rejected": 2}
