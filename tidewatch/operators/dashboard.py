@@ -79,6 +79,11 @@ def worst_service_summary(worst: DataFrame) -> DataFrame:
     return worst.select(summary.alias("summary"))
 
 
+def layer_lag(layer: DataFrame, ts_col: str, as_of: Column) -> DataFrame:
+    """Seconds from a layer's newest time to as_of; one row, NULL for an empty layer."""
+    return layer.agg(F.max(ts_col).alias("newest")).select(seconds_crossed("newest", as_of).alias("seconds_behind"))
+
+
 def layer_freshness(bronze: DataFrame, silver: DataFrame, gold: DataFrame, serving: DataFrame,
                     as_of: Column) -> DataFrame:
     """Seconds each layer is behind as_of; an empty layer reads NULL.
@@ -88,11 +93,8 @@ def layer_freshness(bronze: DataFrame, silver: DataFrame, gold: DataFrame, servi
     """
     parts = [("Bronze", bronze, "landed_at"), ("Silver", silver, "landed_at"),
              ("Gold", gold, "minute_bucket"), ("Serving", serving, "minute_bucket")]
-    rows = [
-        df.agg(F.max(col).alias("newest")).select(
-            F.lit(label).alias("layer"), seconds_crossed("newest", as_of).alias("seconds_behind"))
-        for label, df, col in parts
-    ]
+    rows = [layer_lag(df, col, as_of).select(F.lit(label).alias("layer"), "seconds_behind")
+            for label, df, col in parts]
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)

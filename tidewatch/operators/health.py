@@ -16,6 +16,11 @@ from tidewatch.functions import stats as S
 from tidewatch.functions.timeutil import floor_to, minute_bucket
 
 
+def flag_errors(events: DataFrame, min_status: int = S.ERROR_STATUS) -> DataFrame:
+    """Mark each request as an error (status at least `min_status`); level plays no part."""
+    return events.withColumn("is_error", F.coalesce(S.is_error("status_code", min_status), F.lit(False)))
+
+
 def health_by(events: DataFrame, keys: Sequence[str], requests: str = "request_count",
               errors: str = "error_count") -> DataFrame:
     """requests, errors, error rate and exact P95 latency per group of `keys`.

@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from tidewatch.functions import payload as P
@@ -57,3 +58,20 @@ def rejected_flag(text: Column | str = "raw_payload") -> Column:
     text = F.col(text) if isinstance(text, str) else text
     return ~F.coalesce(P.is_landable(text, P.parse_payload(text)), F.lit(False))
 
+
+
+def as_bronze(events: DataFrame, payload: str = "payload", landed_at: Column | None = None) -> DataFrame:
+    """Wrap events unchanged as Bronze rows (raw_payload, landed_at).
+
+    `payload` may be JSON text (parsed; unparsable or non-object text is
+    left out) or a struct (converted to a variant object as is).  Without
+    `landed_at` the landing time is now, in the session's wall clock.
+    """
+    col = F.col(payload)
+    kind = events.schema[payload].dataType
+    landed = F.localtimestamp() if landed_at is None else landed_at
+    if isinstance(kind, T.StringType):
+        parsed = P.parse_payload(col)
+        keep = F.coalesce(P.is_landable(col, parsed), F.lit(False))
+        return events.where(keep).select(parsed.alias("raw_payload"), landed.cast("timestamp_ntz").alias("landed_at"))
+    return events.select(F.to_variant_object(col).alias("raw_payload"), landed.cast("timestamp_ntz").alias("landed_at"))

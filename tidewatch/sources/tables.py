@@ -147,3 +147,17 @@ class TableStore:
          .write.parquet(location))
         self.register(name, location=location)
         return location
+
+
+def read_layer(store: TableStore, name: str) -> DataFrame:
+    """Scan a stored layer (bronze, silver, gold, serving, ...)."""
+    return store.read(name)
+
+
+def materialize_layer(store: TableStore, df: DataFrame, name: str, description: str | None = None,
+                      partition_by: Iterable[str] = ()) -> DataFrame:
+    """Create or replace a derived layer from a query, with a description; safe to rerun."""
+    if description:
+        DESCRIPTIONS.setdefault(name, description)
+    store.overwrite(name, df, partition_by)
+    return store.read(name)
