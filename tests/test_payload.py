@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from fixtures import raw, records
+from tidewatch.functions import payload as P
 from tidewatch.operators import silver as S
 from tidewatch.sources import bronze as B
 
@@ -21,9 +22,11 @@ def test_reject_reasons(spark):
     # Deliberately broken payloads, made up for the test.
     texts = [None, "", "   ", "{bad", '{"a": 1, "a": 2}', "[1, 2]", '"keepalive"', "42", "null",
              '{"event_id": "x", "level": "INFO"}', '{"a": 1} trailing']
-    assert _reasons(spark, texts) == [
+    got = _reasons(spark, texts)
+    assert got == [
         "null_payload", "empty", "empty", "invalid_json", "duplicate_key", "not_object", "not_object",
         "not_object", "not_object", None, "invalid_json"]
+    assert {r for r in got if r} == set(P.REJECT_REASONS)
 
 
 def test_landing_keeps_every_delivery(spark):

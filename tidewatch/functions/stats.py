@@ -40,12 +40,3 @@ def exact_percentile(col: Column | str, p: float) -> Column:
 def p95(col: Column | str = "latency_ms") -> Column:
     return exact_percentile(col, 0.95)
 
-
-def health_aggs(prefix: str = "") -> list[Column]:
-    """request/error counts, error rate and exact P95 over raw events."""
-    req, err = f"{prefix}request_count", f"{prefix}error_count"
-    return [
-        F.count(F.lit(1)).alias(req),
-        error_count().alias(err),
-        p95().alias("p95_latency_ms"),
-    ]

@@ -18,11 +18,6 @@ from tidewatch.schemas import GOLD_COLUMNS
 RECENT_MINUTES = 5
 
 
-def newest(df: DataFrame, col: str) -> Column:
-    """Scalar subquery: the greatest non-NULL value of a column."""
-    return df.agg(F.max(col)).scalar()
-
-
 def trailing_window(health: DataFrame, as_of: Column, minutes: int = RECENT_MINUTES,
                     bucket: str = "minute_bucket") -> DataFrame:
     """Buckets that start at or after as_of minus `minutes`; no upper bound.

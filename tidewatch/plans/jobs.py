@@ -1,10 +1,11 @@
 """Query jobs over a folder of input tables.
 
 Each job takes a SparkSession and the folder holding the input Parquet tables
-(`log_records`, `channel_status`, `service_catalog`) and returns a lazy
-DataFrame; nothing is collected to the driver.  Jobs that maintain stored
-tables write them under the session's checkpoint folder (see
-`tidewatch.sources.tables`).
+(`log_records`, `channel_status`, `service_catalog`) and returns a
+DataFrame.  Jobs that read Silver from several branches checkpoint it once
+when called; the rest stay lazy until the caller asks for rows.  Only small
+results reach the driver (the four consistency checks, which must fail the
+run when one does not hold).
 """
 
 from __future__ import annotations

@@ -53,13 +53,6 @@ def rejected(records: DataFrame) -> DataFrame:
     )
 
 
-def rejected_flag(text: Column | str = "raw_payload") -> Column:
-    """True for a payload text that Bronze refuses."""
-    text = F.col(text) if isinstance(text, str) else text
-    return ~F.coalesce(P.is_landable(text, P.parse_payload(text)), F.lit(False))
-
-
-
 def as_bronze(events: DataFrame, payload: str = "payload", landed_at: Column | None = None) -> DataFrame:
     """Wrap events unchanged as Bronze rows (raw_payload, landed_at).
 
