@@ -32,3 +32,20 @@ def test_gaps_across_blocks(spark, block):
                                           "offset_token long")
     got = sorted(tuple(r) for r in AU.offset_gaps(records, block).collect())
     assert got == [("a", 3, 6, 4), ("a", 11, 30, 20), ("c", 5, 5, 1)]
+
+
+def test_rank_within_spreads_a_hot_group(spark):
+    from pyspark.sql import functions as F
+
+    from tidewatch.operators.ranking import rank_within
+
+    rng = random.Random(7)
+    rows = [("hot", rng.random(), f"m{i}") for i in range(3000)] + [("cold", rng.random(), f"c{i}") for i in range(5)]
+    rows += [(None, 0.5, "n1"), (None, 0.7, "n2")]
+    df = spark.createDataFrame(rows, "g string, score double, label string").repartition(8)
+    out = rank_within(df, ["g"], [F.col("score").desc(), F.col("label").asc()]).collect()
+    for group in ("hot", "cold", None):
+        expected = [r[2] for r in sorted((r for r in rows if r[0] == group), key=lambda r: (-r[1], r[2]))]
+        got = [r.label for r in sorted((r for r in out if r.g == group), key=lambda r: r["rank"])]
+        assert got == expected
+        assert sorted(r["rank"] for r in out if r.g == group) == list(range(1, len(expected) + 1))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions import stats as S
 from tidewatch.functions.timeutil import minute_bucket, shift_minutes
+from tidewatch.operators.ranking import rank_within
 
 MIN_ERROR_RATE = 0.5
 MIN_P95_MS = 1000.0
@@ -114,33 +115,61 @@ def top_error_messages(errors: DataFrame, k: int = 3) -> DataFrame:
             .select("service", "rank", "message", "errors", "first_seen", "last_seen"))
 
 
-def cause_candidates(errors: DataFrame, scope: tuple[str, ...] = ("service",)) -> DataFrame:
-    """(dependency, message) pairs ranked per scope by their share of its errors."""
+def _pair_counts(errors: DataFrame, scope: tuple[str, ...]) -> DataFrame:
+    """Errors per (scope, dependency, message) with status split, P95 and share of the scope."""
     keys = list(scope) + ["dependency", "message"]
     per_pair = errors.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("errors"),
         F.count_if(F.col("status_code") == 500).alias("status_500"),
         F.count_if(F.col("status_code") == 503).alias("status_503"),
         S.p95().alias("p95_latency_ms"))
-    total = Window.partitionBy(*scope)
-    order = Window.partitionBy(*scope).orderBy(
-        F.col("share").desc(), F.col("dependency").asc_nulls_last(), F.col("message").asc_nulls_last())
-    return (per_pair.withColumn("share", F.col("errors") / F.sum("errors").over(total))
-            .withColumn("rank", F.row_number().over(order).cast("int")))
+    totals = errors.groupBy(*scope).agg(F.count(F.lit(1)).alias("_scope_errors"))
+    on = [per_pair[k].eqNullSafe(totals[k]) for k in scope]
+    return (per_pair.join(totals, on)
+            .select(per_pair["*"], (per_pair["errors"] / totals["_scope_errors"]).alias("share")))
+
+
+def _cause_order() -> list[Column]:
+    return [F.col("share").desc(), F.col("dependency").asc_nulls_last(), F.col("message").asc_nulls_last()]
+
+
+def cause_candidates(errors: DataFrame, scope: tuple[str, ...] = ("service",)) -> DataFrame:
+    """(dependency, message) pairs ranked per scope by their share of its errors.
+
+    The ranking is distributed (see `operators.ranking`), so a service with
+    very many distinct error messages is not ranked in a single task.
+    """
+    return rank_within(_pair_counts(errors, scope), scope, _cause_order())
 
 
 def suspected_cause(candidates: DataFrame, scope: tuple[str, ...] = ("service",)) -> DataFrame:
     """Per scope, the best-ranked candidate that names a dependency."""
     named = candidates.where(F.col("dependency").isNotNull())
     best = named.groupBy(*scope).agg(F.min("rank").alias("rank"))
-    return named.join(best, list(scope) + ["rank"])
+    on = [named[k].eqNullSafe(best[k]) for k in scope] + [named["rank"] == best["rank"]]
+    return named.join(best, on).select(named["*"])
+
+
+def best_named_cause(errors: DataFrame, scope: tuple[str, ...]) -> DataFrame:
+    """Per scope, the top candidate naming a dependency, found with one aggregate.
+
+    Equivalent to the first named row of `cause_candidates`: greatest share,
+    then smallest dependency, then smallest message with NULL last.
+    """
+    pairs = _pair_counts(errors, scope).where(F.col("dependency").isNotNull())
+    best = F.min(F.struct(
+        (-F.col("share")).alias("_s"), F.col("dependency").alias("_d"), F.col("message").isNull().alias("_mn"),
+        F.col("message").alias("_m"), F.col("errors").alias("_e"), F.col("share").alias("_share")))
+    return pairs.groupBy(*scope).agg(best.alias("_b")).select(
+        *scope, F.col("_b._d").alias("dependency"), F.col("_b._m").alias("message"),
+        F.col("_b._e").alias("errors"), F.col("_b._share").alias("share"))
 
 
 def incident_report(silver: DataFrame, incidents: DataFrame) -> DataFrame:
     """One row per incident: impact, minute timeline, suspected cause and a summary."""
     impact = incident_impact(silver, incidents)
     errors = _events_in_incidents(silver, incidents).where(S.is_error())
-    cause = suspected_cause(cause_candidates(errors, ("service", "incident_start")), ("service", "incident_start"))
+    cause = best_named_cause(errors, ("service", "incident_start"))
     timeline = F.sequence(F.col("incident_start"), F.timestamp_add("MINUTE", F.lit(-1), F.col("incident_end")),
                           _one_minute())
     cause_text = F.when(F.col("suspected_dependency").isNotNull(),
