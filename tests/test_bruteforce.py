@@ -655,3 +655,52 @@ def test_incident_report_and_summary(spark, case):
                  longest_minutes=max(r["minutes"] for r in rs), first_start=min(r["incident_start"] for r in rs),
                  last_end=max(r["incident_end"] for r in rs)) for s, rs in summary.items()]
     assert_same(jobs.incident_summary_by_service(spark, case.folder), want)
+
+
+def test_latency_baseline_anomalies(spark, case):
+    import math
+
+    keyed = [g for g in case.gold if g["service"] is not None and g["minute_bucket"] is not None]
+    by_svc = defaultdict(list)
+    for g in keyed:
+        by_svc[g["service"]].append(g)
+
+    def median(xs):
+        return brute.interpolated(xs, 0.5)
+
+    def surprise(k, n, p):
+        p = max(p, 0.001)
+        q = k / n if n else 0.0
+        if n == 0 or q <= p or p >= 1:
+            return 0.0
+        kl = (q * math.log(q / p) if q > 0 else 0.0) + ((1 - q) * math.log((1 - q) / (1 - p)) if q < 1 else 0.0)
+        return n * kl
+
+    want = []
+    for svc, gs in by_svc.items():
+        base_p95 = median([g["p95_latency_ms"] for g in gs])
+        base_err = sum(g["error_count"] for g in gs) / sum(g["request_count"] for g in gs)
+        mad_p95 = median([abs(g["p95_latency_ms"] - base_p95) for g in gs if g["p95_latency_ms"] is not None])
+        for g in gs:
+            p95 = g["p95_latency_ms"]
+            ls = None if p95 is None or base_p95 is None or mad_p95 is None else (p95 - base_p95) / max(mad_p95 * 1.4826, 1e-9)
+            lat_bad = ls is not None and ls >= 3.5 and p95 >= 2 * base_p95
+            err_bad = surprise(g["error_count"], g["request_count"], base_err) >= 9.2
+            want.append(dict(service=svc, minute_bucket=g["minute_bucket"], request_count=g["request_count"],
+                             error_rate=g["error_rate"], p95_latency_ms=p95, baseline_p95_ms=base_p95,
+                             baseline_error_rate=base_err, anomalous=lat_bad or err_bad))
+    cols = ["service", "minute_bucket", "request_count", "error_rate", "p95_latency_ms", "baseline_p95_ms",
+            "baseline_error_rate", "anomalous"]
+    assert_same(jobs.latency_baseline_anomalies(spark, case.folder), want, cols)
+
+
+def test_anomalies_find_the_fault_minutes(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    flags = {(r.service, r.minute_bucket): r.anomalous for r in jobs.latency_baseline_anomalies(spark, folder).collect()}
+    degraded = [(r.service, r.minute_bucket) for r in jobs.degraded_minutes(spark, folder).collect() if r.degraded]
+    busy = {(r.service, r.minute_bucket) for r in jobs.gold_layer(spark, folder).collect() if r.request_count >= 5}
+    hits = [k for k in degraded if k in busy]
+    assert hits, "the test data holds fault episodes"
+    recall = sum(flags.get(k, False) for k in hits) / len(hits)
+    false_alarms = sum(flags.get(k, False) for k in busy if k not in set(degraded)) / max(1, len(busy))
+    assert recall >= 0.8 and false_alarms <= 0.05
