@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 import pytest
+from pyspark.sql import functions as F
 
-from tidewatch.plans import jobs
+from tidewatch.plans import build, jobs
+from tidewatch.sources.channel import read_log_records
+from tidewatch.sources.tables import TableStore
 
 
 def _plan(df) -> str:
@@ -36,3 +42,12 @@ def test_live_feed_is_a_top_k(spark, sf_small):
 
 def test_slowest_requests_limit_per_partition(spark, sf_small):
     assert "WindowGroupLimit" in _plan(jobs.top_slowest_requests(spark, sf_small))
+
+
+def test_stored_reads_prune_and_push_down(spark, scratch, sf_small):
+    store = TableStore(spark, os.path.join(scratch, "plans-" + uuid.uuid4().hex[:8]), prefix="p" + uuid.uuid4().hex[:6])
+    build.build_all(store, read_log_records(spark, sf_small))
+    serving = _plan(store.read("serving").where(F.col("service") == "storefront-edge").select("minute_bucket"))
+    assert "PushedFilters: [IsNotNull(service), EqualTo(service,storefront-edge)]" in serving
+    silver = _plan(store.read("silver").where(F.col("hour_part") == "2026-03-02-08").select("event_id"))
+    assert "PartitionFilters: [isnotnull(hour_part" in silver and "ReadSchema: struct<event_id:string>" in silver
