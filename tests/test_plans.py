@@ -49,5 +49,5 @@ def test_stored_reads_prune_and_push_down(spark, scratch, sf_small):
     build.build_all(store, read_log_records(spark, sf_small))
     serving = _plan(store.read("serving").where(F.col("service") == "storefront-edge").select("minute_bucket"))
     assert "PushedFilters: [IsNotNull(service), EqualTo(service,storefront-edge)]" in serving
-    silver = _plan(store.read("silver").where(F.col("hour_part") == "2026-03-02-08").select("event_id"))
-    assert "PartitionFilters: [isnotnull(hour_part" in silver and "ReadSchema: struct<event_id:string>" in silver
+    silver = _plan(store.read("silver").where(F.col("time_part") == "2026-03-02-08").select("event_id"))
+    assert "PartitionFilters: [isnotnull(time_part" in silver and "ReadSchema: struct<event_id:string>" in silver

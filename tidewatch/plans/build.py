@@ -1,9 +1,9 @@
 """Batch jobs that write the layers: load Bronze, build Silver, Gold and Serving,
 backfill a range of Gold, and quarantine rejected deliveries.
 
-Silver and Gold are partitioned by the event hour (`hour_part`, text
-yyyy-MM-dd-HH, NULL times in the default partition), so a late event or a
-backfill rewrites only the hours it touches.
+Silver and Gold are partitioned by event time (`time_part`: the UTC hour as
+text by default, or the minute; NULL times in the default partition), so a
+late event or a backfill rewrites only the partitions it touches.
 """
 
 from __future__ import annotations
@@ -19,19 +19,13 @@ from tidewatch.operators import health
 from tidewatch.operators import silver as silver_ops
 from tidewatch.sources import bronze as bronze_src
 from tidewatch.sources.channel import read_log_records
-from tidewatch.sources.tables import TableStore
+from tidewatch.sources.tables import TIME_PART, TableStore
 
-PARTITION = "hour_part"
+PARTITION = TIME_PART
 
 
-def hour_part(ts: Column | str) -> Column:
-    """Partition label of a time: its UTC hour as yyyy-MM-dd-HH."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_format(ts, "yyyy-MM-dd-HH")
-
-
-def _with_part(df: DataFrame, ts: str) -> DataFrame:
-    return df.withColumn(PARTITION, hour_part(ts))
+def _with_part(store: TableStore, df: DataFrame, ts: str) -> DataFrame:
+    return df.withColumn(PARTITION, store.time_part(ts))
 
 
 SILVER_STORED = T.StructType(schemas.SILVER.fields + [T.StructField(PARTITION, T.StringType())])
@@ -54,11 +48,11 @@ def load_bronze(store: TableStore, records: DataFrame) -> dict:
 
 
 def write_silver(store: TableStore, bronze: DataFrame) -> None:
-    store.overwrite("silver", _with_part(silver_ops.silver_events(bronze), "event_ts"), [PARTITION])
+    store.overwrite("silver", _with_part(store, silver_ops.silver_events(bronze), "event_ts"), [PARTITION])
 
 
 def write_gold(store: TableStore, silver: DataFrame) -> None:
-    store.overwrite("gold", _with_part(health.service_health(silver), "minute_bucket"), [PARTITION])
+    store.overwrite("gold", _with_part(store, health.service_health(silver), "minute_bucket"), [PARTITION])
 
 
 def read_silver(store: TableStore) -> DataFrame:
@@ -94,10 +88,10 @@ def backfill_gold(store: TableStore, start, end) -> DataFrame:
     fresh = health.service_health(silver_ops.silver_events(store.read("bronze"))).where(in_range)
     stored = store.read("gold")
     hours = [r[0] for r in stored.where(in_range).select(PARTITION).distinct().collect()]
-    hours += [r[0] for r in _with_part(fresh, "minute_bucket").select(PARTITION).distinct().collect()]
+    hours += [r[0] for r in _with_part(store, fresh, "minute_bucket").select(PARTITION).distinct().collect()]
     touched = sorted(set(hours), key=lambda h: (h is None, h))
     kept = stored.where(F.col(PARTITION).isin([h for h in touched if h is not None]) & ~in_range)
-    merged = kept.unionByName(_with_part(fresh, "minute_bucket")).checkpoint()
+    merged = kept.unionByName(_with_part(store, fresh, "minute_bucket")).checkpoint()
     store.replace_partitions("gold", merged, PARTITION, touched, GOLD_STORED)
     store.publish_serving(read_gold(store))
     return read_gold(store).where(in_range)

@@ -7,8 +7,8 @@ layer is an external Parquet table registered in the session catalog with a
 description.
 
 * Bronze is append-only.
-* Silver and Gold are partitioned by event hour; a refresh replaces only the
-  hour partitions it touched (dynamic partition overwrite).
+* Silver and Gold are partitioned by event time (hour by default, or minute);
+  a refresh replaces only the partitions it touched (dynamic partition overwrite).
 * Serving is written to a new versioned folder, range-partitioned and sorted
   by service, and the catalog table is then repointed to it in one metadata
   operation, so readers see the old copy or the new one, never a partial one.
@@ -23,9 +23,16 @@ import uuid
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Time-partition label formats: one partition per event hour, or per minute for
+# inputs so dense that an hour is too much to rewrite at once.
+HOURLY = "yyyy-MM-dd-HH"
+PER_MINUTE = "yyyy-MM-dd-HH-mm"
+TIME_PART = "time_part"
+
 DESCRIPTIONS = {
     "bronze": "Append-only landing table: one row per landed channel delivery, payload parsed unchanged.",
     "silver": "Typed request events, heartbeats dropped, latest landed copy of each event id.",
@@ -55,18 +62,25 @@ def exists(spark: SparkSession, path: str) -> bool:
 class TableStore:
     """The layer tables of one input, under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = "tw"):
+    def __init__(self, spark: SparkSession, root: str, prefix: str = "tw", time_part: str = HOURLY):
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
+        self.time_part_format = time_part
 
     @classmethod
-    def for_input(cls, spark: SparkSession, input_folder: str, fresh: bool = False) -> "TableStore":
+    def for_input(cls, spark: SparkSession, input_folder: str, fresh: bool = False,
+                  time_part: str = HOURLY) -> "TableStore":
         """The store for one input folder; `fresh` gives a new, empty one for this run."""
         key = hashlib.sha1(os.path.abspath(input_folder).encode()).hexdigest()[:12]
         if fresh:
             key = f"{key}_{uuid.uuid4().hex[:8]}"
-        return cls(spark, os.path.join(shared_root(spark), "tidewatch", key), prefix=f"tw_{key}")
+        return cls(spark, os.path.join(shared_root(spark), "tidewatch", key), prefix=f"tw_{key}", time_part=time_part)
+
+    def time_part(self, ts: Column | str) -> Column:
+        """Partition label of an event time: its UTC hour (or minute) as text; NULL for a NULL time."""
+        ts = F.col(ts) if isinstance(ts, str) else ts
+        return F.date_format(ts, self.time_part_format)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
