@@ -127,6 +127,8 @@ def has_fraction(text: Column) -> Column:
 
 # An ISO-8601 time of day followed by an explicit zone designator.
 _ZONED = r"\d{2}:\d{2}(:\d{2}(\.\d*)?)?\s*([Zz]|[+-]\d{2}(:?\d{2})?)$"
+# The shape of an ISO-8601 date, optionally with a time of day and a zone.
+_ISO_SHAPE = r"^\s*\d{4}-\d{2}-\d{2}([T ]\d{2}(:\d{2}(:\d{2}(\.\d+)?)?)?)?\s*([Zz]|[+-]\d{2}(:?\d{2})?)?\s*$"
 
 
 def iso_timestamp_utc(text: Column) -> Column:
@@ -140,4 +142,11 @@ def iso_timestamp_utc(text: Column) -> Column:
         F.current_timezone(), F.lit("UTC"),
         text.try_cast("timestamp").try_cast("timestamp_ntz"),
     )
-    return F.when(text.rlike(_ZONED), zoned).otherwise(text.try_cast("timestamp_ntz"))
+    return (F.when(~text.rlike(_ISO_SHAPE), F.lit(None).cast("timestamp_ntz"))
+            .when(text.rlike(_ZONED), zoned)
+            .otherwise(text.try_cast("timestamp_ntz")))
+
+
+def event_time(payload: Column | str, key: str = "event_ts") -> Column:
+    """An ISO-8601 time sent as a JSON string, as UTC; anything else (numbers too) is NULL."""
+    return F.when(is_json_string(payload, key), iso_timestamp_utc(field_text(payload, key)))

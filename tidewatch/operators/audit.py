@@ -159,7 +159,7 @@ def payload_quality(bronze: DataFrame) -> DataFrame:
             F.count_if(present & typed.isNotNull() & P.is_json_string(v, key)).alias("from_text"),
             rounded.alias("rounded"))
 
-    ts = P.iso_timestamp_utc(P.field_text(v, "event_ts"))
+    ts = P.event_time(v)
     sc = P.whole_number(P.field_text(v, "status_code"))
     lat = P.whole_number(P.field_text(v, "latency_ms"))
     return (bronze.agg(F.array(field_row("event_ts", ts, False), field_row("status_code", sc, True),

@@ -15,7 +15,6 @@ from tidewatch.functions import payload as P
 from tidewatch.schemas import SILVER_COLUMNS
 
 HEARTBEAT = "HEARTBEAT"
-_TEXT_FIELDS = ("event_id", "service", "endpoint", "region", "trace_id", "dependency", "message")
 
 
 def flatten_events(bronze: DataFrame, payload: str = "raw_payload") -> DataFrame:
@@ -23,7 +22,7 @@ def flatten_events(bronze: DataFrame, payload: str = "raw_payload") -> DataFrame
     v = F.col(payload)
     cols = {
         "event_id": P.field_text(v, "event_id"),
-        "event_ts": P.iso_timestamp_utc(P.field_text(v, "event_ts")),
+        "event_ts": P.event_time(v),
         "service": P.field_text(v, "service"),
         "log_level": P.field_text(v, "level"),
         "status_code": P.whole_number(P.field_text(v, "status_code")),

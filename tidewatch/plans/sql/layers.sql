@@ -14,6 +14,7 @@ bronze AS (
 typed_text AS (
     SELECT json_extract_string(p, '$.event_id') AS event_id,
            json_extract_string(p, '$.event_ts') AS ts_text,
+           json_type(p, '$.event_ts') AS ts_type,
            json_extract_string(p, '$.service') AS service,
            json_extract_string(p, '$.level') AS log_level,
            json_extract_string(p, '$.status_code') AS status_text,
@@ -28,7 +29,10 @@ typed_text AS (
 ),
 typed AS (
     SELECT event_id,
-           CASE WHEN regexp_matches(ts_text, '\d{2}:\d{2}(:\d{2}(\.\d*)?)?\s*([Zz]|[+-]\d{2}(:?\d{2})?)$')
+           CASE WHEN ts_type IS DISTINCT FROM 'VARCHAR'
+                  OR NOT regexp_matches(ts_text, '^\s*\d{4}-\d{2}-\d{2}([T ]\d{2}(:\d{2}(:\d{2}(\.\d+)?)?)?)?\s*([Zz]|[+-]\d{2}(:?\d{2})?)?\s*$')
+                THEN NULL
+                WHEN regexp_matches(ts_text, '\d{2}:\d{2}(:\d{2}(\.\d*)?)?\s*([Zz]|[+-]\d{2}(:?\d{2})?)$')
                 THEN try_cast(ts_text AS TIMESTAMPTZ) AT TIME ZONE 'UTC'
                 ELSE try_cast(ts_text AS TIMESTAMP) END AS event_ts,
            service, log_level,
