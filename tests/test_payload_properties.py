@@ -19,6 +19,7 @@ import brute
 from compare import assert_same
 from fixtures import records
 from tidewatch.operators import silver as S
+from tidewatch.plans.layers import Layers
 from tidewatch.sources import bronze as B
 
 numbers = st.one_of(
@@ -65,3 +66,29 @@ def test_typed_rows_match_the_rules(spark, batch):
     want = brute.typed_rows(brute.bronze_rows(frame))
     got = S.typed_requests(B.land(records(spark, rows)))
     assert_same(got, want, list(brute.SILVER_COLUMNS))
+
+
+@st.composite
+def delivery(draw):
+    """A typed request as a payload plus a landing time drawn from a few values, so ties are common."""
+    obj = {"event_id": draw(st.sampled_from(["a", "b", "c", None])),
+           "event_ts": draw(st.sampled_from(["2024-01-01T12:00:01+00:00", "2024-01-01T12:00:59.999999Z",
+                                             "2024-01-01T12:01:00", "junk"])),
+           "service": draw(st.sampled_from(["cart", "auth", None])),
+           "level": draw(st.sampled_from(["INFO", "ERROR", "HEARTBEAT", None])),
+           "status_code": draw(st.sampled_from([200, 404, 500, 503, None])),
+           "latency_ms": draw(st.sampled_from([10, 20, 30, 40, 3000, None])),
+           "message": draw(st.sampled_from(["m", "n", None]))}
+    landed = dt.datetime(2024, 1, 1, 12, 2) + dt.timedelta(seconds=draw(st.integers(min_value=0, max_value=2)))
+    return json.dumps(obj), landed
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(delivery(), min_size=1, max_size=40))
+def test_silver_and_gold_match_the_rules(spark, batch):
+    rows = [(text, landed, "ch", i) for i, (text, landed) in enumerate(batch)]
+    frame = pd.DataFrame(rows, columns=["raw_payload", "landed_at", "channel", "offset_token"])
+    want_silver = brute.silver(frame)
+    layers = Layers(records(spark, rows))
+    assert_same(layers.silver, want_silver.to_dict("records"), list(brute.SILVER_COLUMNS))
+    assert_same(layers.gold, brute.gold(want_silver).to_dict("records"))
