@@ -134,8 +134,8 @@ def silent_services(serving: DataFrame, catalog: DataFrame, as_of: Column,
                     minutes: int = RECENT_MINUTES) -> DataFrame:
     """Active catalog services without a Serving row in the recent window.
 
-    The catalog is a small dimension and is broadcast; the per-service
-    aggregate of Serving is one row per service, so the join is cheap.
+    Serving is first reduced to one row per service, so the join with the
+    catalog (a fixed-size dimension) is small on both sides.
     """
     active = catalog.where(F.col("retired_at").isNull() | (F.col("retired_at") > as_of))
     seen = (serving.where(F.col("service").isNotNull())
