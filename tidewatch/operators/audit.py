@@ -22,14 +22,26 @@ SKEW_LIMIT_SECONDS = 86_400
 
 # ---------------------------------------------------------------- channel progress
 
+def channel_progress(flagged: DataFrame) -> DataFrame:
+    """Per channel of `with_parsed` output: deliveries, rejected and the highest landed offset."""
+    return (flagged.groupBy("channel")
+            .agg(F.count(F.lit(1)).alias("records"), F.count_if(~F.col("landable")).alias("rejected"),
+                 F.max(F.when(F.col("landable"), F.col("offset_token"))).alias("last_offset")))
+
+
 def ingest_progress(records: DataFrame) -> DataFrame:
     """Per channel: deliveries, rejected, landed and the highest landed offset."""
-    parsed = bronze_src.with_parsed(records)
-    return (parsed.groupBy("channel")
-            .agg(F.count(F.lit(1)).alias("records"), F.count_if(~F.col("landable")).alias("rejected"),
-                 F.max(F.when(F.col("landable"), F.col("offset_token"))).alias("last_offset"))
-            .select("channel", "records", "rejected", (F.col("records") - F.col("rejected")).alias("landed"),
-                    "last_offset"))
+    return summarize_progress(channel_progress(bronze_src.with_parsed(records)))
+
+
+def summarize_progress(partials: DataFrame) -> DataFrame:
+    """Combine per-channel progress rows (for example one per micro-batch) into the report."""
+    return (partials.groupBy("channel")
+            .agg(F.sum("records").alias("records"), F.sum("rejected").alias("rejected"),
+                 F.max("last_offset").alias("last_offset"))
+            .select("channel", F.col("records").cast("long").alias("records"),
+                    F.col("rejected").cast("long").alias("rejected"),
+                    (F.col("records") - F.col("rejected")).cast("long").alias("landed"), "last_offset"))
 
 
 def _distinct_offsets(records: DataFrame) -> DataFrame:

@@ -44,7 +44,10 @@ def load_bronze(store: TableStore, records: DataFrame) -> dict:
     """
     obs = Observation("bronze_load")
     store.append("bronze", bronze_src.land(records, obs))
-    return obs.get
+    counts = obs.get
+    log = store.spark.createDataFrame([(counts["records"], counts["rejected"])], "records long, rejected long")
+    log.withColumn("loaded_at", F.localtimestamp()).write.mode("append").parquet(store.path("load_log"))
+    return counts
 
 
 def write_silver(store: TableStore, bronze: DataFrame) -> None:
