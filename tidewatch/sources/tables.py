@@ -146,11 +146,28 @@ class TableStore:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col).parquet(self.path(name)))
         present = {r[0] for r in df.select(partition_col).distinct().collect()}
-        for value in set(touched) - present:
+        touched = set(touched)
+        for value in touched - present:
             label = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
             (self.spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != partition_col]))
              .write.mode("overwrite").parquet(f"{self.path(name)}/{partition_col}={label}"))
-        self.register(name, partitioned=True)
+        self._register_partitions(name, partition_col, touched)
+
+    def _register_partitions(self, name: str, partition_col: str, values: set) -> None:
+        """Make newly written partitions visible through the catalog table.
+
+        Only the touched partitions are added, so the cost does not grow with
+        the number of partitions the table already has; a NULL partition (or a
+        table not yet registered) falls back to a full partition discovery.
+        """
+        table = self.table_name(name)
+        if None in values or not self.spark.catalog.tableExists(table):
+            self.register(name, partitioned=True)
+            return
+        specs = " ".join(f"PARTITION ({partition_col}='{v}')" for v in sorted(values))
+        if specs:
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {specs}")
+        self.spark.catalog.refreshTable(table)
 
     def publish_serving(self, gold: DataFrame, name: str = "serving") -> str:
         """Write a new Serving version laid out by service and swap readers to it."""
