@@ -133,8 +133,13 @@ def serving_publish(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def medallion_batch_build(spark: SparkSession, folder: str) -> DataFrame:
-    """All four layers from the input folder into its store; rerunning leaves the derived layers as they were."""
-    return build_all(TableStore.for_input(spark, folder), read_log_records(spark, folder))
+    """All four layers from the input folder, into a new store for this run; returns Serving.
+
+    Each run starts from an empty Bronze, so loading the same input again
+    does not grow it; `build_all` on an existing store appends instead and
+    leaves the derived layers unchanged.
+    """
+    return build_all(TableStore.for_input(spark, folder, fresh=True), read_log_records(spark, folder))
 
 
 def gold_backfill(spark: SparkSession, folder: str) -> DataFrame:
