@@ -92,3 +92,36 @@ def test_silver_and_gold_match_the_rules(spark, batch):
     layers = Layers(records(spark, rows))
     assert_same(layers.silver, want_silver.to_dict("records"), list(brute.SILVER_COLUMNS))
     assert_same(layers.gold, brute.gold(want_silver).to_dict("records"))
+
+
+@st.composite
+def broken_text(draw):
+    """A payload text, often broken on purpose (made up for the test): truncated, repeated top-level
+    keys, non-objects, trailing text, blanks, single quotes."""
+    obj = {k: draw(st.one_of(st.integers(), st.text(max_size=4), st.none(), st.just([1, {"x": 2}])))
+           for k in draw(st.lists(st.sampled_from(["event_id", "level", "a", "b"]), max_size=3, unique=True))}
+    text = json.dumps(obj)
+    choice = draw(st.integers(min_value=0, max_value=9))
+    if choice == 0:
+        return text[: draw(st.integers(min_value=0, max_value=max(0, len(text) - 1)))]
+    if choice == 1 and obj:
+        key = next(iter(obj))
+        return text[:-1] + (", " if len(obj) else "") + json.dumps(key) + ": 1}"
+    if choice == 2:
+        return draw(st.sampled_from(["[1, 2]", '"keepalive"', "42", "null", "true", "[]"]))
+    if choice == 3:
+        return text + draw(st.sampled_from([" x", "}", " {}", "\n"]))
+    if choice == 4:
+        return draw(st.sampled_from(["", "   ", "\t\n", None]))
+    if choice == 5:
+        return text.replace('"', "'")
+    return draw(st.sampled_from([text, " " + text + " ", text + "\n"]))
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(broken_text(), min_size=1, max_size=60))
+def test_reject_reasons_match_the_rules(spark, texts):
+    rows = [(t, dt.datetime(2024, 1, 1), "ch", i) for i, t in enumerate(texts)]
+    got = {r.offset_token: r.reason for r in B.rejected(records(spark, rows)).collect()}
+    want = {i: brute.classify(t)[0] for i, t in enumerate(texts)}
+    assert {i: got.get(i) for i in want} == want

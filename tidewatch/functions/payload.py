@@ -38,15 +38,45 @@ def _last_char(text: Column) -> Column:
     return F.substring(F.rtrim(text, F.lit(_JSON_BLANKS)), -1, 1)
 
 
+# A JSON string literal, written with possessive quantifiers so long texts do not recurse.
+_STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# An innermost bracketed group: no brackets inside once string literals are gone.
+_INNER_GROUP = r"[\[{][^\[\]{}]*[\]}]"
+# Deepest nesting the structural check unwinds.
+MAX_NESTING = 16
+
+
+def _count(text: Column, ch: str) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit(ch), F.lit("")))
+
+
+def _single_value(text: Column) -> Column:
+    """True unless something follows the first complete JSON value.
+
+    The variant parser stops after the first value, so `{} }` or `{..}{..}`
+    would parse.  Outside string literals a closing brace can only be
+    followed by `,`, `]`, `}` or the end, and brackets balance; texts that
+    break either rule have their string literals blanked and their innermost
+    groups peeled repeatedly, and must reduce to exactly one value.  The
+    cheap test comes first and the peeling runs only for suspicious texts.
+    """
+    suspicious = (text.rlike(r"\}\s*+[^,\]\}\s]")
+                  | (_count(text, "{") != _count(text, "}")) | (_count(text, "[") != _count(text, "]")))
+    skeleton = F.regexp_replace(text, _STRING_LITERAL, "0")
+    for _ in range(MAX_NESTING):
+        skeleton = F.regexp_replace(skeleton, _INNER_GROUP, "0")
+    return ~suspicious | (F.trim(skeleton, F.lit(_JSON_BLANKS)).rlike(r"^[^\[\]{}\s,]+$"))
+
+
 def _ends_cleanly(text: Column, parsed: Column) -> Column:
     """True when nothing follows the parsed value but white space.
 
-    The variant parser stops after the first complete value, so the last
-    non-blank character of the text must be the one that closes that value.
+    The last non-blank character of the text must be the one that closes
+    the parsed value, and the text must hold that one value only.
     """
     last = _last_char(text)
     kind = F.schema_of_variant(parsed)
-    return (
+    closes = (
         F.when(kind.startswith("OBJECT"), last == "}")
         .when(kind.startswith("ARRAY"), last == "]")
         .when(kind == "STRING", last == '"')
@@ -54,12 +84,14 @@ def _ends_cleanly(text: Column, parsed: Column) -> Column:
         .when(kind == "VOID", last == "l")
         .otherwise(last.rlike("[0-9.]"))
     )
+    return closes & _single_value(text)
 
 
 def is_landable(text: Column | str, parsed: Column | str) -> Column:
     """True when the text is strict JSON whose top level is an object."""
     text, parsed = _col(text), _col(parsed)
-    return F.schema_of_variant(parsed).startswith("OBJECT") & F.rtrim(text, F.lit(_JSON_BLANKS)).endswith("}")
+    return (F.schema_of_variant(parsed).startswith("OBJECT") & F.rtrim(text, F.lit(_JSON_BLANKS)).endswith("}")
+            & _single_value(text))
 
 
 def reject_reason(text: Column | str) -> Column:
