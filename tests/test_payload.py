@@ -77,3 +77,10 @@ def test_lower_case_heartbeat_is_kept(spark):
     rows = [raw('{"event_id": "x", "level": "heartbeat"}'), raw('{"event_id": "y", "level": "HEARTBEAT"}')]
     out = S.silver_events(B.land(records(spark, rows))).collect()
     assert [r.event_id for r in out] == ["x"]
+
+
+def test_text_after_the_first_value_is_refused(spark):
+    # Concatenated and trailing-garbage payloads, made up for the test.
+    texts = ['{}}', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"x":1},"a":1}', '{"a":{"b":[1,{"c":"}{"}]}}',
+             ' {"a":"x\\"}"} ', '{"a":[{"b":1},{"c":2}]}']
+    assert _reasons(spark, texts) == ["invalid_json"] * 4 + [None, None, None]

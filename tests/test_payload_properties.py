@@ -110,7 +110,7 @@ def broken_text(draw):
     if choice == 2:
         return draw(st.sampled_from(["[1, 2]", '"keepalive"', "42", "null", "true", "[]"]))
     if choice == 3:
-        return text + draw(st.sampled_from([" x", "}", " {}", "\n"]))
+        return text + draw(st.sampled_from([" x", "}", " {}", "{}", ",{}", ', "k": 1}', "]}", "\n"]))
     if choice == 4:
         return draw(st.sampled_from(["", "   ", "\t\n", None]))
     if choice == 5:

@@ -42,6 +42,8 @@ def _last_char(text: Column) -> Column:
 _STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 # An innermost bracketed group: no brackets inside once string literals are gone.
 _INNER_GROUP = r"[\[{][^\[\]{}]*[\]}]"
+# Places where text may follow a complete value (see `_single_value`).
+_SUSPICIOUS = r"\}\s*+[^,\]\}\s]|,\s*+\{|[}\]]\s*+[}\]]\s*+$"
 # Deepest nesting the structural check unwinds.
 MAX_NESTING = 16
 
@@ -54,18 +56,19 @@ def _single_value(text: Column) -> Column:
     """True unless something follows the first complete JSON value.
 
     The variant parser stops after the first value, so `{} }` or `{..}{..}`
-    would parse.  Outside string literals a closing brace can only be
-    followed by `,`, `]`, `}` or the end, and brackets balance; texts that
-    break either rule have their string literals blanked and their innermost
-    groups peeled repeatedly, and must reduce to exactly one value.  The
-    cheap test comes first and the peeling runs only for suspicious texts.
+    would parse.  A cheap test marks texts where something could follow the
+    first value: a closing brace followed by anything but `,`, `]`, `}` or
+    the end, a comma before an opening brace, closing brackets back to back
+    at the end, or unbalanced braces.  Only those have their string literals
+    blanked and their innermost groups peeled repeatedly; they must reduce to
+    exactly one value.
     """
-    suspicious = (text.rlike(r"\}\s*+[^,\]\}\s]")
-                  | (_count(text, "{") != _count(text, "}")) | (_count(text, "[") != _count(text, "]")))
-    skeleton = F.regexp_replace(text, _STRING_LITERAL, "0")
+    suspicious = text.rlike(_SUSPICIOUS) | (_count(text, "{") != _count(text, "}"))
+    skeleton = F.regexp_replace(text, _STRING_LITERAL, "@")
     for _ in range(MAX_NESTING):
-        skeleton = F.regexp_replace(skeleton, _INNER_GROUP, "0")
-    return ~suspicious | (F.trim(skeleton, F.lit(_JSON_BLANKS)).rlike(r"^[^\[\]{}\s,]+$"))
+        skeleton = F.regexp_replace(skeleton, _INNER_GROUP, "@")
+    # One peeled value (@) or one bare scalar token, and nothing else.
+    return ~suspicious | F.trim(skeleton, F.lit(_JSON_BLANKS)).rlike(r"^(@|[^@\[\]{}\s,:]+)$")
 
 
 def _ends_cleanly(text: Column, parsed: Column) -> Column:
