@@ -36,8 +36,9 @@ def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str =
     first = seen.groupBy("line_id").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times"))
 
     near = _one_edit_after_another(lines, seen, first).withColumn("near", F.lit(True))
-    repeated = (first.join(near, "line_id", "left").where("times > 1 or near")
-                .select("line_id", "first", F.coalesce("near", F.lit(False)).alias("near")))
+    # Stored, so that the join below stands alone and Spark can split a very common line over several tasks.
+    repeated = stored(first.join(near, "line_id", "left").where("times > 1 or near")
+                      .select("line_id", "first", F.coalesce("near", F.lit(False)).alias("near")), "repeated-lines")
     removed = (seen.drop("halves").join(repeated, "line_id").where(F.col("near") | (F.col("first") != place))
                .groupBy("_doc").agg(F.collect_set("line_no").alias("_removed")))
 
