@@ -27,9 +27,10 @@ from tidewatch.llm.stored import stored
 SHINGLE_WORDS = 5
 PARAGRAPH_WORDS = 20
 START_RUNS = 32
+SET_SHINGLES = PARAGRAPH_WORDS - SHINGLE_WORDS + 1
 SIMILARITY = 0.8
 RECALL = 0.99
-BAND_ROWS = 2
+BAND_ROWS = 6
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -60,17 +61,27 @@ def _rolled(hashes: np.ndarray, size: int) -> np.ndarray:
 
 def paragraph_starts(shingles: np.ndarray) -> np.ndarray:
     """First words of a text's paragraphs."""
-    n = len(shingles) - (PARAGRAPH_WORDS - SHINGLE_WORDS)
+    n = len(shingles) - SET_SHINGLES + 1
     if n < 1:
         return np.zeros(0, np.int64)
     starts, width = shingles[:n], min(START_RUNS, n)
-    least = np.lib.stride_tricks.sliding_window_view(starts, width).min(axis=1)
-    padded = np.concatenate([np.zeros(width - 1, np.uint64), least, np.zeros(width - 1, np.uint64)])
-    chosen = np.lib.stride_tricks.sliding_window_view(padded, width).max(axis=1) == starts
+    least = _sliding(np.minimum, starts, width)
+    around = np.zeros(width - 1, np.uint64)
+    chosen = _sliding(np.maximum, np.concatenate([around, least, around]), width) == starts
     chosen[1:] &= starts[1:] != starts[:-1]
     return np.flatnonzero(chosen)
 
 
+def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """`pick` (a minimum or maximum) over each `width` successive values."""
+    size = 1
+    while size < width:
+        step = min(size, width - size)
+        values = pick(values[:-step], values[step:])
+        size += step
+    return values
+
+
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, first_word, words, removed, first_doc_id): stretches of text that occur more than once.
 
@@ -88,7 +99,8 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     shared = stored(found.join(anchors.where("a <> b").select("anchor"), "anchor", "left_semi").drop("anchor"), "shared")
 
     place = F.struct("doc_id", "doc", "start")
-    contents = shared.groupBy("content").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    contents = shared.groupBy("content").agg(F.min(place).alias("first"), F.max(place).alias("last"),
+                                             F.count(F.lit(1)).alias("times"))
     groups = connected_components(_similar(texts, contents))
     named = contents.join(groups.withColumnRenamed("node", "content"), "content", "left").select(
         "content", "first", "last", F.coalesce("component", "content").alias("component"))
@@ -103,58 +115,63 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 def _find(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for at in range(0, len(batch), 1024):
-            parts = []
-            for doc_id, doc, text in batch.iloc[at:at + 1024].itertuples(index=False):
+            part = batch.iloc[at:at + 1024]
+            starts, anchors, contents = [], [], []
+            for text in part["text"]:
                 shingles = shingle_hashes(text)
-                starts = paragraph_starts(shingles)
-                if len(starts):
-                    whole = _rolled(shingles, PARAGRAPH_WORDS - SHINGLE_WORDS + 1)[starts]
-                    parts.append(pd.DataFrame({"doc_id": doc_id, "doc": doc, "start": starts,
-                                               "anchor": shingles[starts].view(np.int64), "content": whole.view(np.int64)}))
-            if parts:
-                yield pd.concat(parts)
+                first = paragraph_starts(shingles)
+                starts.append(first)
+                anchors.append(shingles[first])
+                contents.append(_rolled(shingles, SET_SHINGLES)[first] if len(first) else shingles[first])
+            rows = part[["doc_id", "doc"]].iloc[np.repeat(np.arange(len(part)), list(map(len, starts)))]
+            yield rows.assign(start=np.concatenate(starts), anchor=np.concatenate(anchors).view(np.int64),
+                              content=np.concatenate(contents).view(np.int64))
 
 
 def _similar(texts: DataFrame, contents: DataFrame) -> DataFrame:
-    """Links (a, b) between different paragraph contents that are similar enough."""
+    """Links (a, b) between different paragraph contents that are similar enough.
+
+    Within a band each content is compared with the commonest one, not with
+    all others.  Those unlike it are compared among themselves in the same way
+    once more.  Bands are long, so unlike contents rarely meet in one.
+    """
     bands = tuned_bands()
-    seeds = np.random.default_rng(0).integers(1, 1 << 63, bands * BAND_ROWS, dtype=np.uint64) * 2 + 1
+    seeds = np.random.default_rng(0).integers(1, 1 << 62, bands * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def sign(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for text, places in batch.itertuples(index=False):
-                shingles = shingle_hashes(text)
-                starts = np.array([p["start"] for p in places])
-                sets = shingles[starts[:, None] + np.arange(PARAGRAPH_WORDS - SHINGLE_WORDS + 1)]
-                least = np.stack([((sets * seed) ^ ((sets * seed) >> np.uint64(32))).min(axis=1) for seed in seeds], axis=1)
-                keys = sum(least[:, i::BAND_ROWS] * np.uint64(2 * i + 1) for i in range(BAND_ROWS)) + np.arange(
-                    bands, dtype=np.uint64)
-                yield pd.DataFrame({"content": [p["content"] for p in places], "shingles": list(sets.view(np.int64)),
-                                    "bands": list(keys.view(np.int64))})
+            for at in range(0, len(batch), 256):
+                part = batch.iloc[at:at + 256]
+                sets = np.concatenate([shingle_hashes(text)[np.asarray(starts)[:, None] + np.arange(SET_SHINGLES)]
+                                       for text, starts in zip(part["text"], part["starts"])])
+                keys = np.zeros((len(sets), bands), np.uint64) + np.arange(bands, dtype=np.uint64)
+                for i, seed in enumerate(seeds):
+                    mixed = sets * seed
+                    keys[:, i // BAND_ROWS] = (keys[:, i // BAND_ROWS] ^ (mixed ^ (mixed >> np.uint64(32))).min(axis=1)) * _MIX
+                yield pd.DataFrame({"content": np.concatenate(part["contents"].tolist()),
+                                    "times": np.concatenate(part["times"].tolist()),
+                                    "shingles": list(sets.view(np.int64)), "bands": list(keys.view(np.int64))})
 
     wanted = contents.groupBy(F.col("first.doc").alias("doc")).agg(
-        F.collect_list(F.struct(F.col("first.start").alias("start"), "content")).alias("places"))
-    signed = stored(texts.dropDuplicates(["doc"]).join(wanted, "doc").select("text", "places").mapInPandas(
-        sign, "content long, shingles array<long>, bands array<long>"), "signed")
+        F.collect_list(F.struct(F.col("first.start").alias("start"), "content", "times")).alias("places")).select(
+        "doc", F.col("places.start").alias("starts"), F.col("places.content").alias("contents"), F.col("places.times").alias("times"))
+    signed = stored(texts.join(wanted, "doc").select("text", "starts", "contents", "times").mapInPandas(
+        sign, "content long, times long, shingles array<long>, bands array<long>"), "signed")
     shingles = lambda name: signed.select(F.col("content").alias(name), F.col("shingles").alias(f"{name}_shingles"))
     alike = (F.size(F.array_intersect("a_shingles", "b_shingles"))
              >= SIMILARITY * F.size(F.array_union("a_shingles", "b_shingles")))
 
-    waiting, links = signed.select("content", F.explode("bands").alias("band")), []
-    while True:
-        leaders = waiting.groupBy("band").agg(F.min("content").alias("a"), F.max("content").alias("last")).where("a <> last")
-        pairs = waiting.join(leaders.drop("last"), "band").where("a <> content").withColumnRenamed("content", "b")
-        compared = stored(pairs.join(shingles("a"), "a").join(shingles("b"), "b").select("band", "a", "b", alike.alias("alike")),
-                          "compared")
+    waiting, links = signed.select("content", "times", F.explode("bands").alias("band")), []
+    for _ in range(2):
+        leaders = (waiting.groupBy("band").agg(F.max(F.struct("times", "content")).alias("leader"),
+                                               F.min("content").alias("low"), F.max("content").alias("high"))
+                   .where("low <> high").select("band", F.col("leader.content").alias("a")))
+        pairs = stored(waiting.join(leaders, "band").where("a <> content").withColumnRenamed("content", "b"), "pairs")
+        compared = stored(pairs.select("a", "b").distinct().join(shingles("a"), "a").join(shingles("b"), "b")
+                          .select("a", "b", alike.alias("alike")), "compared")
         links.append(compared.where("alike").select("a", "b"))
-        # What isn't like its band's first paragraph is compared among itself.
-        waiting = compared.where("not alike").select(F.col("b").alias("content"), "band")
-        if waiting.isEmpty():
-            break
-    result = links[0]
-    for more in links[1:]:
-        result = result.union(more)
-    return result.distinct()
+        waiting = pairs.join(compared.where("not alike"), ["a", "b"]).select(F.col("b").alias("content"), "times", "band")
+    return links[0].union(links[1]).distinct()
 
 
 def _merged(paragraphs: DataFrame) -> DataFrame:
