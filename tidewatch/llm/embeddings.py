@@ -28,8 +28,8 @@ from tidewatch.llm.stored import stored
 
 LEAST_COSINE = 0.9
 BLOCKS = 4
-TILE = 8192
-_CHUNK = 512
+TILE = 16384
+_CHUNK = 128
 _SLACK = 1e-4  # of single precision, for the search in blocks only
 
 
@@ -62,7 +62,7 @@ def near_duplicate_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding
     kept if that is its own.  A vector that is null, zero, holds nulls or
     non-finite numbers, or isn't of the commonest length links with nothing.
     """
-    rows = vectors.select(F.col(vec_id).alias("vec_id"), F.col(embedding).cast("array<double>").alias("embedding"))
+    rows = vectors.select(F.col(vec_id).alias("vec_id"), F.col(embedding).alias("embedding"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
     usable = rows.where(finite & F.exists("embedding", lambda x: x != 0))
     common = usable.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
@@ -116,8 +116,9 @@ def _tile_pairs(distinct: DataFrame, spaces: Subspaces) -> DataFrame:
                     for other in range(tiles.get((block, cell - 1), 0)):
                         yield inside.assign(block=block, cell=cell - 1, tile=other, next_cell=cell, next_tile=own, side=1)
 
-    return distinct.select("id", "copies", F.col("embedding").cast("array<double>")).mapInPandas(
-        deal, "id long, copies long, embedding array<double>, block int, cell long, tile long, next_cell long, "
+    kind = distinct.schema["embedding"].dataType.simpleString()
+    return distinct.select("id", "copies", "embedding").mapInPandas(
+        deal, f"id long, copies long, embedding {kind}, block int, cell long, tile long, next_cell long, "
               "next_tile long, side int")
 
 
@@ -126,17 +127,19 @@ def _links_within(spaces: Subspaces):
         block = int(key[0])
         units = spaces.units(rows["embedding"])
         turned = units @ spaces.turn
-        part = turned[:, spaces.blocks[block]].astype(np.float32)
-        norms = np.einsum("ij,ij->i", part, part)
+        part = turned[:, spaces.blocks[block]]
+        norms, one = (part ** 2).sum(axis=1, keepdims=True), np.ones((len(rows), 1))
+        # Products of these rows are squared distances.
+        row, column = (np.hstack(x).astype(np.float32) for x in ((-2 * part, norms, one), (part, one, norms)))
         side, ids, copies = (rows[c].to_numpy() for c in ("side", "id", "copies"))
         same = key[1:3] == key[3:5]
         left = np.arange(len(rows)) if same else np.flatnonzero(side < 0)
         right = left if same else np.flatnonzero(side > 0)
         links, edges = np.zeros(len(rows), np.int64), []
+        columns, reach = np.ascontiguousarray(column[right].T), np.float32(spaces.shares[block] + _SLACK)
         for at in range(0, len(left), _CHUNK):
             some = left[at:at + _CHUNK]
-            apart = norms[some, None] + norms[right] - 2 * (part[some] @ part[right].T)
-            i, j = np.nonzero(apart <= spaces.shares[block] + _SLACK)
+            i, j = np.divmod(np.flatnonzero(row[some] @ columns <= reach), len(right))
             i, j = some[i], right[j]
             if same:
                 i, j = i[i < j], j[i < j]
@@ -144,7 +147,8 @@ def _links_within(spaces: Subspaces):
             i, j = i[near], j[near]
             np.add.at(links, i, copies[j])
             np.add.at(links, j, copies[i])
-            edges.append(spanning_links(i, j, len(rows)))
+            if len(i):
+                edges.append(spanning_links(i, j, len(rows)))
         a, b = (np.concatenate([e[k] for e in edges]) if edges else np.zeros(0, int) for k in (0, 1))
         linked = np.flatnonzero(links)
         return pd.DataFrame({"a": np.concatenate([ids[linked], ids[a]]),

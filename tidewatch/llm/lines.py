@@ -75,8 +75,8 @@ def _halves(words: Column) -> Column:
 def _one_edit_after_another(lines: DataFrame, seen: DataFrame, first: DataFrame) -> DataFrame:
     """line_id of each different line that has an earlier one an edit apart."""
     halves = seen.where("halves is not null").select("line_id", F.explode("halves").alias("half"))
-    shared = (halves.groupBy("half").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b"))
-              .where("a <> b").select("half"))
+    shared = stored(halves.groupBy("half").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b"))
+                    .where("a <> b").select("half"), "halves")
     wanted = (halves.join(shared, "half", "left_semi").select("line_id").distinct().join(first, "line_id")
               .select("line_id", "first._doc", "first.line_no"))
     # Numbered in order of first appearance, so the smaller number is the earlier line.

@@ -96,7 +96,9 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                         F.col(text).cast("binary").alias("text"))
     found = stored(texts.mapInPandas(_find, "doc_id long, doc long, start int, anchor long, content long"), "paragraphs")
     anchors = found.groupBy("anchor").agg(F.min(F.struct("doc", "start")).alias("a"), F.max(F.struct("doc", "start")).alias("b"))
-    shared = stored(found.join(anchors.where("a <> b").select("anchor"), "anchor", "left_semi").drop("anchor"), "shared")
+    # Stored first, so that Spark can split the join where a very common anchor is.
+    anchors = stored(anchors.where("a <> b").select("anchor"), "anchors")
+    shared = stored(found.join(anchors, "anchor", "left_semi").drop("anchor"), "shared")
 
     place = F.struct("doc_id", "doc", "start")
     contents = shared.groupBy("content").agg(F.min(place).alias("first"), F.max(place).alias("last"),
