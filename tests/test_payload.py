@@ -29,6 +29,16 @@ def test_reject_reasons(spark):
     assert {r for r in got if r} == set(P.REJECT_REASONS)
 
 
+def test_one_json_value_of_any_depth_lands(spark):
+    nested = lambda depth: '{"a":' * depth + "1" + "}" * depth
+    # Made up for the test: deep nesting, text after the first value, and repeated keys in odd places.
+    cases = {nested(17): None, nested(100): None, '{"a":1},"k":{"b":1}': "invalid_json", '{"a":1}] [{"b":1}': "invalid_json",
+             '{"a":{"b":1,"b":2}}': "duplicate_key", '[{"b":1,"b":2}]': "duplicate_key",
+             '{"a":1,"a":2} x': "invalid_json", "{'a':1,'a':2}": "invalid_json"}
+    assert _reasons(spark, list(cases)) == list(cases.values())
+    assert B.land(records(spark, [raw(t) for t in cases])).count() == 2
+
+
 def test_landing_keeps_every_delivery(spark):
     ok = '{"event_id": "x", "level": "INFO"}'
     # The last payload is deliberately truncated, made up for the test.
@@ -50,6 +60,7 @@ def test_whole_numbers(spark, value, expected):
 
 @pytest.mark.parametrize("text, expected", [
     ("2026-07-01T12:00:00+02:00", dt.datetime(2026, 7, 1, 10, 0)),
+    ("2026-07-01T12:00:00+02:00 ", dt.datetime(2026, 7, 1, 10, 0)),
     ("2026-03-02T08:00:01.233212+00:00", dt.datetime(2026, 3, 2, 8, 0, 1, 233212)),
     ("2026-03-02T08:00:01Z", dt.datetime(2026, 3, 2, 8, 0, 1)),
     ("2026-03-02T08:00:01", dt.datetime(2026, 3, 2, 8, 0, 1)),

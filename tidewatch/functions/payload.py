@@ -24,95 +24,49 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_payload(text: Column | str) -> Column:
-    """Parse JSON text into a variant; NULL when the text is not valid JSON
-    or repeats a key within one object."""
-    return F.try_parse_json(_col(text))
-
-
 _JSON_BLANKS = " \t\n\r"
 
 
-def _last_char(text: Column) -> Column:
-    """The last character that is not JSON white space ('' for blank text)."""
-    return F.substring(F.rtrim(text, F.lit(_JSON_BLANKS)), -1, 1)
-
-
-# A JSON string literal, written with possessive quantifiers so long texts do not recurse.
-_STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-# An innermost bracketed group: no brackets inside once string literals are gone.
-_INNER_GROUP = r"[\[{][^\[\]{}]*[\]}]"
-# Places where text may follow a complete value (see `_single_value`).
-_SUSPICIOUS = r"\}\s*+[^,\]\}\s]|,\s*+\{|[}\]]\s*+[}\]]\s*+$"
-# Deepest nesting the structural check unwinds.
-MAX_NESTING = 16
-
-
-def _count(text: Column, ch: str) -> Column:
-    return F.length(text) - F.length(F.replace(text, F.lit(ch), F.lit("")))
-
+def _wrapped(text: Column) -> tuple[Column, Column]:
+    """The text as the only element of an array and as the value of a key.
 
-def _single_value(text: Column) -> Column:
-    """True unless something follows the first complete JSON value.
-
-    The variant parser stops after the first value, so `{} }` or `{..}{..}`
-    would parse.  A cheap test marks texts where something could follow the
-    first value: a closing brace followed by anything but `,`, `]`, `}` or
-    the end, a comma before an opening brace, closing brackets back to back
-    at the end, or unbalanced braces.  Only those have their string literals
-    blanked and their innermost groups peeled repeatedly; they must reduce to
-    exactly one value.
+    JSON parsers stop after the first complete value, so text that follows it
+    would go unnoticed.  Whatever could follow a value in one wrapper breaks
+    the other, hence text that parses in both is exactly one value.
     """
-    suspicious = text.rlike(_SUSPICIOUS) | (_count(text, "{") != _count(text, "}"))
-    skeleton = F.regexp_replace(text, _STRING_LITERAL, "@")
-    for _ in range(MAX_NESTING):
-        skeleton = F.regexp_replace(skeleton, _INNER_GROUP, "@")
-    # One peeled value (@) or one bare scalar token, and nothing else.
-    return ~suspicious | F.trim(skeleton, F.lit(_JSON_BLANKS)).rlike(r"^(@|[^@\[\]{}\s,:]+)$")
+    return F.concat(F.lit("["), text, F.lit("]")), F.concat(F.lit('{"v":'), text, F.lit("}"))
 
 
-def _ends_cleanly(text: Column, parsed: Column) -> Column:
-    """True when nothing follows the parsed value but white space.
+def parse_payload(text: Column | str) -> Column:
+    """Parse JSON text into a variant; NULL unless the text is one strict JSON
+    value without a key repeated within an object."""
+    listed, keyed = _wrapped(_col(text))
+    return F.when(F.try_parse_json(listed).isNotNull(), F.try_variant_get(F.try_parse_json(keyed), "$.v", "variant"))
 
-    The last non-blank character of the text must be the one that closes
-    the parsed value, and the text must hold that one value only.
-    """
-    last = _last_char(text)
-    kind = F.schema_of_variant(parsed)
-    closes = (
-        F.when(kind.startswith("OBJECT"), last == "}")
-        .when(kind.startswith("ARRAY"), last == "]")
-        .when(kind == "STRING", last == '"')
-        .when(kind == "BOOLEAN", last == "e")
-        .when(kind == "VOID", last == "l")
-        .otherwise(last.rlike("[0-9.]"))
-    )
-    return closes & _single_value(text)
 
+def is_landable(parsed: Column | str) -> Column:
+    """True when a parsed payload's top level is an object."""
+    return F.schema_of_variant(_col(parsed)).startswith("OBJECT")
 
-def is_landable(text: Column | str, parsed: Column | str) -> Column:
-    """True when the text is strict JSON whose top level is an object."""
-    text, parsed = _col(text), _col(parsed)
-    return (F.schema_of_variant(parsed).startswith("OBJECT") & F.rtrim(text, F.lit(_JSON_BLANKS)).endswith("}")
-            & _single_value(text))
 
+def _is_json_with_repeats(text: Column) -> Column:
+    """True for one JSON value, whether or not an object in it repeats a key."""
+    strict = {"allowSingleQuotes": "false"}
+    listed, keyed = _wrapped(text)
+    return (F.from_json(listed, "array<string>", strict).isNotNull()
+            & F.from_json(keyed, "v string", strict)["v"].isNotNull())
 
-def reject_reason(text: Column | str) -> Column:
-    """The first reason a payload text cannot be landed, or NULL if it can.
 
-    Only the top level of an object is searched for a repeated key; a repeat
-    inside a nested object is reported as invalid JSON.
-    """
+def reject_reason(text: Column | str) -> Column:
+    """The first reason a payload text cannot be landed, or NULL if it can."""
     text = _col(text)
     parsed = parse_payload(text)
-    top_keys = F.json_object_keys(text)
-    blank = F.trim(text, F.lit(_JSON_BLANKS)) == ""
     return (
         F.when(text.isNull(), F.lit("null_payload"))
-        .when(blank, F.lit("empty"))
-        .when(is_landable(text, parsed), F.lit(None).cast("string"))
-        .when(parsed.isNotNull() & _ends_cleanly(text, parsed), F.lit("not_object"))
-        .when(parsed.isNull() & (F.size(top_keys) > F.size(F.array_distinct(top_keys))), F.lit("duplicate_key"))
+        .when(F.trim(text, F.lit(_JSON_BLANKS)) == "", F.lit("empty"))
+        .when(is_landable(parsed), F.lit(None).cast("string"))
+        .when(parsed.isNotNull(), F.lit("not_object"))
+        .when(_is_json_with_repeats(text), F.lit("duplicate_key"))
         .otherwise(F.lit("invalid_json"))
     )
 
@@ -156,12 +110,12 @@ def whole_number(text: Column) -> Column:
 
 def has_fraction(text: Column) -> Column:
     """True when a numeric value carries a nonzero fractional part."""
-    exact = text.try_cast("decimal(38,10)")
-    return exact.isNotNull() & (exact != F.floor(exact))
+    number = text.try_cast("double")
+    return number.isNotNull() & F.when(text.rlike("[eE]"), number != F.floor(number)).otherwise(text.rlike(r"\.\d*[1-9]"))
 
 
 # An ISO-8601 time of day followed by an explicit zone designator.
-_ZONED = r"\d{2}:\d{2}(:\d{2}(\.\d*)?)?\s*([Zz]|[+-]\d{2}(:?\d{2})?)$"
+_ZONED = r"\d{2}:\d{2}(:\d{2}(\.\d*)?)?\s*([Zz]|[+-]\d{2}(:?\d{2})?)\s*$"
 # The shape of an ISO-8601 date, optionally with a time of day and a zone.
 _ISO_SHAPE = r"^\s*\d{4}-\d{2}-\d{2}([T ]\d{2}(:\d{2}(:\d{2}(\.\d+)?)?)?)?\s*([Zz]|[+-]\d{2}(:?\d{2})?)?\s*$"
 

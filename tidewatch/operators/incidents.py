@@ -174,7 +174,7 @@ def incident_report(silver: DataFrame, incidents: DataFrame) -> DataFrame:
                           _one_minute())
     cause_text = F.when(F.col("suspected_dependency").isNotNull(),
                         F.concat(F.lit("; suspected cause "), F.col("suspected_dependency"), F.lit(": "),
-                                 F.col("suspected_message"))).otherwise(F.lit("; no dependency named"))
+                                 F.coalesce("suspected_message", F.lit("no message")))).otherwise(F.lit("; no dependency named"))
     summary = F.concat(
         F.col("service"), F.lit(" degraded from "), F.date_format("incident_start", "yyyy-MM-dd HH:mm"),
         F.lit(" to "), F.date_format("incident_end", "yyyy-MM-dd HH:mm"), F.lit(" UTC ("),

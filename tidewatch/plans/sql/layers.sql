@@ -32,7 +32,7 @@ typed AS (
            CASE WHEN ts_type IS DISTINCT FROM 'VARCHAR'
                   OR NOT regexp_matches(ts_text, '^\s*\d{4}-\d{2}-\d{2}([T ]\d{2}(:\d{2}(:\d{2}(\.\d+)?)?)?)?\s*([Zz]|[+-]\d{2}(:?\d{2})?)?\s*$')
                 THEN NULL
-                WHEN regexp_matches(ts_text, '\d{2}:\d{2}(:\d{2}(\.\d*)?)?\s*([Zz]|[+-]\d{2}(:?\d{2})?)$')
+                WHEN regexp_matches(ts_text, '\d{2}:\d{2}(:\d{2}(\.\d*)?)?\s*([Zz]|[+-]\d{2}(:?\d{2})?)\s*$')
                 THEN try_cast(ts_text AS TIMESTAMPTZ) AT TIME ZONE 'UTC'
                 ELSE try_cast(ts_text AS TIMESTAMP) END AS event_ts,
            service, log_level,
