@@ -36,6 +36,22 @@ def test_dedup_is_reduced_before_the_shuffle(spark, sf_small):
     assert plan.index("Exchange hashpartitioning(event_id") < plan.rindex("partial_max")
 
 
+def test_gold_reads_no_messages(spark, sf_small):
+    assert "$.message" not in _plan(jobs.gold_layer(spark, sf_small))
+    assert "$.message" in _plan(jobs.silver_layer(spark, sf_small))
+
+
+@pytest.mark.parametrize("name", ["recent_health", "worst_service", "rank_services", "silent_services", "team_health"])
+def test_recent_queries_store_no_events(spark, sf_small, name, monkeypatch):
+    stored = []
+    frame = type(spark.range(1))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint",
+                        lambda df, eager=True: stored.append(df.columns) or checkpoint(df, eager))
+    getattr(jobs, name)(spark, sf_small)
+    assert stored and all("event_id" not in columns for columns in stored)
+
+
 def test_live_feed_is_a_top_k(spark, sf_small):
     assert "TakeOrderedAndProject" in _plan(jobs.live_feed(spark, sf_small))
 

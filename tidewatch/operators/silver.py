@@ -8,6 +8,8 @@ go to the greatest remaining columns in column order with NULLs lowest.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from tidewatch.schemas import SILVER_COLUMNS
 
 HEARTBEAT = "HEARTBEAT"
 
+# The leading Silver columns, up to the last one that health aggregates read.
+HEALTH_COLUMNS = SILVER_COLUMNS[:SILVER_COLUMNS.index("latency_ms") + 1]
+
 
 def flatten_events(bronze: DataFrame, payload: str = "raw_payload") -> DataFrame:
     """Extract and type the eleven payload keys, renaming level to log_level."""
@@ -41,18 +46,22 @@ def drop_heartbeats(events: DataFrame) -> DataFrame:
     return events.where(F.col("log_level") != HEARTBEAT)
 
 
-def dedup_latest(events: DataFrame, key: str = "event_id") -> DataFrame:
+def dedup_latest(events: DataFrame, key: str = "event_id", columns: Sequence[str] = SILVER_COLUMNS) -> DataFrame:
     """One row per key: the latest-landed copy, ties broken on the other columns.
 
     Expressed as a max over a struct led by landed_at: struct ordering puts
     NULLs lowest, exactly the tie rule.  The aggregate pre-reduces on the map
     side, so even a hot key (all NULL ids) reaches the shuffle as one row per
     input partition.
+
+    `columns` may name just the first ones of Silver, as the leading fields of
+    the greatest struct are the greatest leading fields; the rest is then
+    neither extracted nor shuffled.
     """
-    order = ["landed_at"] + [c for c in SILVER_COLUMNS if c not in (key, "landed_at")]
+    order = ["landed_at"] + [c for c in columns if c not in (key, "landed_at")]
     winner = F.max(F.struct(*order)).alias("_w")
     return events.groupBy(key).agg(winner).select(key, *[F.col("_w")[c].alias(c) for c in order])\
-        .select(*SILVER_COLUMNS)
+        .select(*columns)
 
 
 def typed_requests(bronze: DataFrame) -> DataFrame:

@@ -44,12 +44,12 @@ def gold_layer(spark: SparkSession, folder: str) -> DataFrame:
 
 def recent_health(spark: SparkSession, folder: str) -> DataFrame:
     """Per service over the five minutes before the newest event."""
-    layers = from_folder(spark, folder, reuse=True)
+    layers = from_folder(spark, folder, reuse_gold=True)
     return D.recent_health(layers.serving, layers.newest_event_ts())
 
 
 def worst_service(spark: SparkSession, folder: str) -> DataFrame:
-    layers = from_folder(spark, folder, reuse=True)
+    layers = from_folder(spark, folder, reuse_gold=True)
     return D.worst_service(D.recent_health(layers.serving, layers.newest_event_ts()))
 
 
@@ -58,7 +58,7 @@ def worst_service_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rank_services(spark: SparkSession, folder: str) -> DataFrame:
-    layers = from_folder(spark, folder, reuse=True)
+    layers = from_folder(spark, folder, reuse_gold=True)
     return D.rank_services(D.recent_health(layers.serving, layers.newest_event_ts()))
 
 
@@ -87,7 +87,7 @@ def layer_row_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silent_services(spark: SparkSession, folder: str) -> DataFrame:
-    layers = from_folder(spark, folder, reuse=True)
+    layers = from_folder(spark, folder, reuse_gold=True)
     return D.silent_services(layers.serving, read_service_catalog(spark, folder), layers.newest_event_ts())
 
 
@@ -200,7 +200,7 @@ def semantic_metrics_by_service_minute(spark: SparkSession, folder: str) -> Data
 
 
 def semantic_recent_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    layers = from_folder(spark, folder, reuse=True)
+    layers = from_folder(spark, folder, reuse_gold=True)
     recent = F.col("minute_bucket") >= shift_minutes(layers.newest_event_ts(), -D.RECENT_MINUTES)
     return SEM.semantic_query(layers.serving, SEM.ALL_METRICS, ["service"], where=recent)
 
@@ -360,11 +360,11 @@ def layer_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def error_budget_burn(spark: SparkSession, folder: str) -> DataFrame:
     """Short- and long-window error-budget burn per catalogued service, with a page flag."""
-    layers = from_folder(spark, folder, reuse=True)
+    layers = from_folder(spark, folder, reuse_gold=True)
     return SLO.error_budget_burn(layers.serving, read_service_catalog(spark, folder), layers.newest_event_ts())
 
 
 def team_health(spark: SparkSession, folder: str) -> DataFrame:
     """Recent health per owning team, with each team's worst service."""
-    layers = from_folder(spark, folder, reuse=True)
+    layers = from_folder(spark, folder, reuse_gold=True)
     return SLO.team_health(layers.serving, read_service_catalog(spark, folder), layers.newest_event_ts())

@@ -30,10 +30,15 @@ class Layers:
     than one branch, for example a scalar subquery plus the main plan; each
     branch then scans the checkpoint instead of parsing and deduplicating
     the input again.
+
+    With `reuse_gold`, for jobs that need only Gold and the newest event time,
+    Gold is checkpointed instead, a row per service and minute, and Silver is
+    never stored.
     """
 
     records: DataFrame
     reuse: bool = False
+    reuse_gold: bool = False
 
     @cached_property
     def bronze(self) -> DataFrame:
@@ -49,9 +54,19 @@ class Layers:
         silver = silver_ops.dedup_latest(self.typed)
         return silver.checkpoint(eager=True) if self.reuse else silver
 
+    @cached_property
+    def _timed_gold(self) -> DataFrame:
+        """Gold with each group's newest event time; every Silver row is in a group."""
+        latest = silver_ops.dedup_latest(self.typed, columns=silver_ops.HEALTH_COLUMNS)
+        return health.service_health(latest, newest="newest_event_ts").checkpoint(eager=True)
+
     @cached_property
     def gold(self) -> DataFrame:
-        return health.service_health(self.silver)
+        if self.reuse_gold:
+            return self._timed_gold.drop("newest_event_ts")
+        if self.reuse:
+            return health.service_health(self.silver)
+        return health.service_health(silver_ops.dedup_latest(self.typed, columns=silver_ops.HEALTH_COLUMNS))
 
     @property
     def serving(self) -> DataFrame:
@@ -59,6 +74,8 @@ class Layers:
 
     def newest_event_ts(self) -> Column:
         """The greatest non-NULL event time in Silver, as a scalar subquery."""
+        if self.reuse_gold:
+            return self._timed_gold.agg(F.max("newest_event_ts")).scalar()
         return self.silver.agg(F.max("event_ts")).scalar()
 
     def newest_landing(self) -> Column:
@@ -66,8 +83,8 @@ class Layers:
         return self.records.agg(F.max("landed_at")).scalar()
 
 
-def from_folder(spark: SparkSession, folder: str, reuse: bool = False) -> Layers:
-    return Layers(channel.read_log_records(spark, folder), reuse)
+def from_folder(spark: SparkSession, folder: str, reuse: bool = False, reuse_gold: bool = False) -> Layers:
+    return Layers(channel.read_log_records(spark, folder), reuse, reuse_gold)
 
 
 class StoredLayers:
