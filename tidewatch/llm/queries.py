@@ -49,7 +49,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of each document, by a model fitted on the labelled ones not held out."""
     docs = read(spark, folder, "documents").select("doc_id", "text", held_out().alias("held_out"))
     labels = read(spark, folder, "labels").where(~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = fit_toxicity_model(docs.join(labels, "doc_id"))
+    model = fit_toxicity_model(docs.where(~F.col("held_out")).join(labels, "doc_id"))
     return with_toxicity(docs, model, name="score").select(
         "doc_id", "held_out", "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.llm.linear import LOGISTIC, fit_linear
 from tidewatch.llm.ngrams import hashed_ngrams
+from tidewatch.llm.stored import stored
 
 SIZES, BITS = (3, 5, 7), 20
 FEATURES = 4096  # n-grams kept
@@ -54,8 +55,9 @@ def fit_toxicity_model(labelled: DataFrame, text: str = "text", label: str = "to
 
     Without labels of both classes the model gives every text the same score.
     """
-    rows = labelled.select(F.coalesce(F.col(text), F.lit("")).alias("text"),
-                           F.col(label).cast("int").alias("toxic")).where("toxic in (0, 1)")
+    # Read twice, so texts are joined with their labels only once.
+    rows = stored(labelled.select(F.coalesce(F.col(text), F.lit("")).alias("text"),
+                                  F.col(label).cast("int").alias("toxic")).where("toxic in (0, 1)"), "labelled")
     every = 1 << BITS
     counts = np.zeros((2, every + 1))
     counted = (rows.mapInPandas(_count_texts, "toxic int, bucket int, texts long").groupBy("toxic", "bucket")
