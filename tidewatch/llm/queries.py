@@ -45,11 +45,26 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "held_out", "lang_pred", "score")
 
 
+def _likely_in(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Drop most rows whose key isn't in `keys`, before a join has to move them.
+
+    The keys' hashes set bits in 2**20 words of 64 bits, which bounds what is
+    broadcast at 16 MB.  Rows that match are never dropped; beyond about
+    50 million keys few others are either.
+    """
+    bit = F.pmod(F.xxhash64(key), F.lit(1 << 26))
+    words = (keys.select(bit.alias("_bit")).groupBy(F.shiftright("_bit", 6).alias("_word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, int(_bit % 64))")).alias("_bits")))
+    marked = rows.withColumn("_bit", bit).withColumn("_of", F.shiftright("_bit", 6))
+    return (marked.join(F.broadcast(words), F.col("_of") == F.col("_word"))
+            .where(F.expr("(shiftrightunsigned(_bits, int(_bit % 64)) & 1) = 1")).drop("_bit", "_of", "_word", "_bits"))
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of each document, by a model fitted on the labelled ones not held out."""
     docs = read(spark, folder, "documents").select("doc_id", "text", held_out().alias("held_out"))
     labels = read(spark, folder, "labels").where(~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = fit_toxicity_model(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    model = fit_toxicity_model(_likely_in(docs.where(~F.col("held_out")), labels, "doc_id").join(labels, "doc_id"))
     return with_toxicity(docs, model, name="score").select(
         "doc_id", "held_out", "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
