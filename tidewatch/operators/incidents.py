@@ -172,15 +172,14 @@ def incident_report(silver: DataFrame, incidents: DataFrame) -> DataFrame:
     cause = best_named_cause(errors, ("service", "incident_start"))
     timeline = F.sequence(F.col("incident_start"), F.timestamp_add("MINUTE", F.lit(-1), F.col("incident_end")),
                           _one_minute())
-    cause_text = F.when(F.col("suspected_dependency").isNotNull(),
-                        F.concat(F.lit("; suspected cause "), F.col("suspected_dependency"), F.lit(": "),
-                                 F.coalesce("suspected_message", F.lit("no message")))).otherwise(F.lit("; no dependency named"))
+    cause_text = F.when(F.col("suspected_dependency").isNull(), F.lit("unknown")).otherwise(
+        F.concat("suspected_dependency",
+                 F.coalesce(F.concat(F.lit(" ("), "suspected_message", F.lit(")")), F.lit(""))))
     summary = F.concat(
         F.col("service"), F.lit(" degraded from "), F.date_format("incident_start", "yyyy-MM-dd HH:mm"),
-        F.lit(" to "), F.date_format("incident_end", "yyyy-MM-dd HH:mm"), F.lit(" UTC ("),
-        F.col("errors").cast("string"), F.lit(" errors in "), F.col("requests").cast("string"),
-        F.lit(" requests, P95 "), F.coalesce(F.format_string("%.0f", "p95_latency_ms"), F.lit("n/a")),
-        F.lit(" ms)"), cause_text)
+        F.lit(" to "), F.date_format("incident_end", "yyyy-MM-dd HH:mm"), F.lit(" UTC: "),
+        F.col("errors").cast("string"), F.lit(" of "), F.col("requests").cast("string"),
+        F.lit(" requests failed. Suspected cause: "), cause_text, F.lit("."))
     return (
         incidents.join(impact, ["service", "incident_start"], "left")
         .join(cause.select("service", "incident_start", F.col("dependency").alias("suspected_dependency"),
@@ -250,3 +249,38 @@ def slowest_requests(silver: DataFrame, k: int = 5) -> DataFrame:
     return (silver.where(F.col("latency_ms").isNotNull() & F.col("service").isNotNull())
             .withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
             .select("service", "rank", "event_id", "latency_ms", "event_ts", "endpoint"))
+
+
+def error_message_patterns(silver: DataFrame, minutes: int = 5) -> DataFrame:
+    """Error messages grouped by their first line with every number replaced by `#`.
+
+    A pattern is new when all its timed errors lie in the last `minutes` before
+    the newest event.  Silver is read once: it is counted per pattern, service
+    and minute, and only those counts are stored to find the newest event first.
+    """
+    first_line = F.regexp_extract("message", r"^[^\n\r]*", 0)
+    counts = (silver.groupBy(F.when(S.is_error(), F.regexp_replace(first_line, "[0-9]+", "#")).alias("pattern"),
+                             "service", minute_bucket("event_ts").alias("minute"))
+              .agg(F.count(F.lit(1)).alias("errors"), F.min("event_ts").alias("first"), F.max("event_ts").alias("last"))
+              .checkpoint())
+    since = shift_minutes(counts.agg(F.max("last")).scalar(), -minutes)
+    errors_if = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("errors"))), F.lit(0))
+    return (counts.where(F.col("pattern").isNotNull()).withColumn("recent", F.col("minute") >= since)
+            .groupBy("pattern").agg(
+                F.sum("errors").alias("errors"), F.sort_array(F.collect_set("service")).alias("services"),
+                F.min("first").alias("first_seen"), F.max("last").alias("last_seen"),
+                errors_if(F.col("recent")).alias("recent_errors"), errors_if(~F.col("recent")).alias("_earlier"))
+            .withColumn("is_new", (F.col("recent_errors") > 0) & (F.col("_earlier") == 0)).drop("_earlier"))
+
+
+def trace_service_map(silver: DataFrame) -> DataFrame:
+    """Which service follows which within a trace, how often, and how often the second one fails."""
+    order = Window.partitionBy("trace_id").orderBy("event_ts", F.col("event_id").asc_nulls_last())
+    hops = (silver.where("trace_id is not null and service is not null and event_ts is not null")
+            .select("trace_id", F.lag("service").over(order).alias("from_service"), F.col("service").alias("to_service"),
+                    F.lag("event_ts").over(order).alias("_before"), "event_ts", "status_code")
+            .where("from_service <> to_service"))
+    gap = F.timestamp_diff("MICROSECOND", F.col("_before"), F.col("event_ts")) / F.lit(1000.0)
+    return hops.groupBy("from_service", "to_service").agg(
+        F.count(F.lit(1)).alias("hops"), F.count_distinct("trace_id").alias("traces"),
+        S.error_count().alias("failed_hops"), S.exact_percentile(gap, 0.5).alias("median_gap_ms"))

@@ -252,6 +252,21 @@ def incident_report(spark: SparkSession, folder: str) -> DataFrame:
     return I.incident_report(layers.silver, I.incident_windows(I.degraded_minutes(layers.gold)))
 
 
+def incident_report_summary_text(spark: SparkSession, folder: str) -> DataFrame:
+    """One sentence per incident, ready to paste into a ticket."""
+    return incident_report(spark, folder).select("service", "incident_start", "summary")
+
+
+def error_message_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors by message pattern, and which patterns are new in the last five minutes."""
+    return I.error_message_patterns(from_folder(spark, folder).silver)
+
+
+def trace_service_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls between services, derived from shared trace ids."""
+    return I.trace_service_map(from_folder(spark, folder).silver)
+
+
 def incident_summary_by_service(spark: SparkSession, folder: str) -> DataFrame:
     return I.incident_summary_by_service(incident_windows(spark, folder))
 
