@@ -8,10 +8,11 @@ import duckdb
 import pytest
 
 from compare import assert_same
-from tidewatch.plans import jobs
+from tidewatch.plans import build, jobs
 from tidewatch.plans import sql as reference
 
-SPARK_SIDE = {"silver_build": jobs.silver_layer, "gold_build": jobs.gold_layer}
+SPARK_SIDE = {"silver_build": jobs.silver_layer, "gold_build": jobs.gold_layer,
+              "stored_status_board": build.stored_status_board}
 ORDERED_LIMITS = {"worst_service", "latest_health", "worst_service_summary"}
 
 

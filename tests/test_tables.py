@@ -14,7 +14,8 @@ from fixtures import at, golden_rows, records
 from tidewatch import schemas
 from tidewatch.operators import audit as AU
 from tidewatch.operators import dashboard as D
-from tidewatch.plans import build
+from tidewatch.operators import incidents as I
+from tidewatch.plans import build, jobs
 from tidewatch.plans.layers import Layers, StoredLayers
 from tidewatch.sources.channel import read_log_records
 from tidewatch.sources.tables import TableStore
@@ -93,3 +94,27 @@ def test_queries_run_on_stored_layers(spark, scratch):
     stored, lazy = StoredLayers(store), Layers(recs)
     assert rows_of(D.recent_health(stored.serving, stored.newest_event_ts())) == \
         rows_of(D.recent_health(lazy.serving, lazy.newest_event_ts()))
+
+
+def test_stored_tables_answer_like_the_raw_deliveries(spark, scratch, data_root):
+    folder = os.path.join(data_root, "odd")
+    store = _store(spark, scratch)
+    build.build_all(store, read_log_records(spark, folder))
+    kept = StoredLayers(store)
+    runs = I.incident_windows(I.degraded_minutes(kept.gold))
+    causes = I.cause_candidates(I.recent_errors(kept.silver, kept.newest_event_ts()))
+    answers = {
+        jobs.layer_freshness: D.layer_freshness(kept.bronze, kept.silver, kept.gold, kept.serving, kept.newest_landing()),
+        jobs.live_feed: D.live_feed(kept.bronze, kept.newest_landing()),
+        jobs.suspected_cause: I.suspected_cause(causes),
+        jobs.incident_report: I.incident_report(kept.silver, runs),
+    }
+    for job, stored in answers.items():
+        raw = job(spark, folder)
+        assert rows_of(stored, raw.columns) == rows_of(raw), job.__name__
+
+
+def test_preview_shows_ten_different_silver_rows(spark, sf_small):
+    shown = jobs.layer_preview(spark, sf_small).collect()
+    assert len(set(shown)) == 10
+    assert set(shown) <= set(jobs.silver_layer(spark, sf_small).collect())

@@ -23,10 +23,11 @@ SKEW_LIMIT_SECONDS = 86_400
 # ---------------------------------------------------------------- channel progress
 
 def channel_progress(flagged: DataFrame) -> DataFrame:
-    """Per channel of `with_parsed` output: deliveries, rejected and the highest landed offset."""
+    """Per channel of `with_parsed` output: deliveries, rejected, the highest landed offset and the newest landing."""
     return (flagged.groupBy("channel")
             .agg(F.count(F.lit(1)).alias("records"), F.count_if(~F.col("landable")).alias("rejected"),
-                 F.max(F.when(F.col("landable"), F.col("offset_token"))).alias("last_offset")))
+                 F.max(F.when(F.col("landable"), F.col("offset_token"))).alias("last_offset"),
+                 F.max("landed_at").alias("newest_landed_at")))
 
 
 def ingest_progress(records: DataFrame) -> DataFrame:
@@ -44,6 +45,43 @@ def summarize_progress(partials: DataFrame) -> DataFrame:
                     (F.col("records") - F.col("rejected")).cast("long").alias("landed"), "last_offset"))
 
 
+def ingest_lag_history(records: DataFrame, target_seconds: int = LATE_AFTER_SECONDS, p: float = 0.95) -> DataFrame:
+    """Per landing minute: deliveries, rejected ones, how many events lag behind the target, and the P95 lag.
+
+    Lag is landing time minus event time, negative for a sender whose clock is
+    ahead.  A busy minute can hold more different lags than fit one task, so
+    its percentile is found in two steps: counts per whole second of lag name
+    the seconds that hold it, and only those, at most a million different
+    lags each, are looked at by microsecond.
+    """
+    flagged = bronze_src.with_parsed(records)
+    lag = F.timestamp_diff("MICROSECOND", P.event_time(F.col("parsed")), F.col("landed_at"))
+    lags = (flagged.select(minute_bucket("landed_at").alias("landed_minute"), "landable",
+                           F.when(F.col("landable"), lag).alias("lag"))
+            .groupBy("landed_minute", "landable", "lag").agg(F.count(F.lit(1)).alias("n"))
+            .withColumn("second", F.floor(F.col("lag") / 1_000_000)).checkpoint())
+    totals = lags.groupBy("landed_minute").agg(
+        F.sum("n").alias("deliveries"), F.sum(F.when(F.col("landable"), 0).otherwise(F.col("n"))).alias("rejected"),
+        F.sum(F.when(F.col("lag") > target_seconds * 1_000_000, F.col("n")).otherwise(0)).alias("over_target"))
+
+    in_minute = Window.partitionBy("landed_minute")
+    position = (F.sum("n").over(in_minute) - 1) * F.lit(p)
+    timed = lags.where(F.col("lag").isNotNull())
+    holding = (timed.groupBy("landed_minute", "second").agg(F.sum("n").alias("n"))
+               .select("landed_minute", "second", position.alias("position"), "n",
+                       F.sum("n").over(in_minute.orderBy("second")).alias("through"))
+               .withColumn("before", F.col("through") - F.col("n"))
+               .where((F.col("before") <= F.ceil("position")) & (F.floor("position") < F.col("through")))
+               .select("landed_minute", "second", "position", "before"))
+    through = F.col("before") + F.sum("n").over(Window.partitionBy("landed_minute", "second").orderBy("lag"))
+    ranked = timed.join(holding, ["landed_minute", "second"]).withColumn("through", through)
+    low, high = (F.min(F.when(F.col("through") > at("position"), F.col("lag"))) for at in (F.floor, F.ceil))
+    share = F.first("position") - F.floor(F.first("position"))
+    p95 = ranked.groupBy("landed_minute").agg(((low + (high - low) * share) / 1_000_000).alias("p95_lag_seconds"))
+    return (totals.join(p95, totals["landed_minute"].eqNullSafe(p95["landed_minute"]), "left")
+            .select(totals["landed_minute"], "deliveries", "rejected", "over_target", "p95_lag_seconds"))
+
+
 def _distinct_offsets(records: DataFrame) -> DataFrame:
     return records.select("channel", "offset_token").where(F.col("offset_token").isNotNull()).distinct()
 

@@ -60,6 +60,22 @@ def worst_service(recent: DataFrame) -> DataFrame:
     return recent.orderBy(*_worst_first()).limit(1)
 
 
+def status_board(serving: DataFrame, as_of: Column, incidents: DataFrame) -> DataFrame:
+    """Every service Serving knows: its recent health, whether it is the worst now, and its incidents."""
+    recent = recent_health(serving, as_of)
+    worst = worst_service(recent).select(F.col("service").alias("_worst"), F.lit(True).alias("worst"))
+    history = incidents.groupBy(F.col("service").alias("_service")).agg(
+        F.count(F.lit(1)).alias("incidents"), F.max(F.struct("incident_start", "incident_end")).alias("_last"))
+    known = serving.select(F.col("service").alias("_known")).distinct()
+    return (known.join(recent, F.col("_known").eqNullSafe(F.col("service")), "left")
+            .join(worst, F.col("_known").eqNullSafe(F.col("_worst")), "left")
+            .join(history, F.col("_known") == F.col("_service"), "left")
+            .select(F.col("_known").alias("service"), "requests", "errors", "error_rate", "p95_latency_ms",
+                    F.coalesce("worst", F.lit(False)).alias("worst"), F.coalesce("incidents", F.lit(0)).alias("incidents"),
+                    F.col("_last.incident_start").alias("last_incident_start"),
+                    F.col("_last.incident_end").alias("last_incident_end")))
+
+
 def worst_service_summary(worst: DataFrame) -> DataFrame:
     """The dashboard's one-line callout for the worst service.
 

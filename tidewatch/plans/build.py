@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewatch import schemas
-from tidewatch.operators import health
+from tidewatch.operators import dashboard, health, incidents
 from tidewatch.operators import silver as silver_ops
+from tidewatch.plans.layers import StoredLayers
 from tidewatch.sources import bronze as bronze_src
 from tidewatch.sources.channel import read_log_records
 from tidewatch.sources.tables import TIME_PART, TableStore
@@ -40,13 +41,16 @@ def _ntz(value: dt.datetime) -> Column:
 def load_bronze(store: TableStore, records: DataFrame) -> dict:
     """Append the landable deliveries to Bronze; returns records and rejected counts.
 
-    The counts are observed during the write itself, in the same pass.
+    The counts are observed during the write itself, in the same pass.  The
+    load log keeps them with the newest landing time, rejected ones included.
     """
     obs = Observation("bronze_load")
     store.append("bronze", bronze_src.land(records, obs))
     counts = obs.get
-    log = store.spark.createDataFrame([(counts["records"], counts["rejected"])], "records long, rejected long")
-    log.withColumn("loaded_at", F.localtimestamp()).write.mode("append").parquet(store.path("load_log"))
+    log = records.agg(F.lit(counts["records"]).cast("long").alias("records"),
+                      F.lit(counts["rejected"]).cast("long").alias("rejected"),
+                      F.max("landed_at").alias("newest_landed_at"), F.localtimestamp().alias("loaded_at"))
+    log.write.mode("append").parquet(store.path("load_log"))
     return counts
 
 
@@ -142,6 +146,15 @@ def medallion_batch_build(spark: SparkSession, folder: str) -> DataFrame:
     return build_all(TableStore.for_input(spark, folder, fresh=True), read_log_records(spark, folder))
 
 
+def stored_status_board(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the layers, then show each service's recent health and incidents from the stored tables alone."""
+    store = TableStore.for_input(spark, folder, fresh=True)
+    build_all(store, read_log_records(spark, folder))
+    layers = StoredLayers(store)
+    return dashboard.status_board(layers.serving, layers.newest_event_ts(),
+                                  incidents.incident_windows(incidents.degraded_minutes(layers.gold)))
+
+
 def gold_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the layers, then backfill the hour ending 30 minutes before the newest event."""
     store = TableStore.for_input(spark, folder, fresh=True)

@@ -334,6 +334,11 @@ def ingest_rate_per_minute(spark: SparkSession, folder: str) -> DataFrame:
     return AU.ingest_rate_per_minute(read_log_records(spark, folder))
 
 
+def ingest_lag_history(spark: SparkSession, folder: str) -> DataFrame:
+    """How far events lag behind, per landing minute."""
+    return AU.ingest_lag_history(read_log_records(spark, folder))
+
+
 def dedup_decisions(spark: SparkSession, folder: str) -> DataFrame:
     return AU.dedup_decisions(from_folder(spark, folder).typed)
 

@@ -13,6 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewatch.operators import health, silver as silver_ops
 from tidewatch.sources import bronze as bronze_src
@@ -20,6 +21,8 @@ from tidewatch.schemas import GOLD_COLUMNS, SILVER_COLUMNS
 from tidewatch.sources import channel
 from tidewatch.sources.tables import TableStore
 
+LANDINGS = T.StructType([T.StructField("newest_landed_at", T.TimestampNTZType())])
+
 
 @dataclass
 class Layers:
@@ -122,4 +125,6 @@ class StoredLayers:
         return self.silver.agg(F.max("event_ts")).scalar()
 
     def newest_landing(self) -> Column:
-        return self.bronze.agg(F.max("landed_at")).scalar()
+        """The greatest landed_at over all deliveries, rejected ones included, from the logs of batch and stream."""
+        batch, stream = (self.store.read_or_empty(log, LANDINGS).select("newest_landed_at") for log in ("load_log", "progress"))
+        return batch.union(stream).agg(F.max("newest_landed_at")).scalar()

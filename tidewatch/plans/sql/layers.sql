@@ -27,7 +27,7 @@ typed_text AS (
            landed_at
     FROM bronze
 ),
-typed AS (
+events AS (
     SELECT event_id,
            CASE WHEN ts_type IS DISTINCT FROM 'VARCHAR'
                   OR NOT regexp_matches(ts_text, '^\s*\d{4}-\d{2}-\d{2}([T ]\d{2}(:\d{2}(:\d{2}(\.\d+)?)?)?)?\s*([Zz]|[+-]\d{2}(:?\d{2})?)?\s*$')
@@ -40,7 +40,9 @@ typed AS (
            try_cast(try_cast(latency_text AS DECIMAL(38, 0)) AS BIGINT) AS latency_ms,
            endpoint, region, trace_id, dependency, message, landed_at
     FROM typed_text
-    WHERE log_level <> 'HEARTBEAT'
+),
+typed AS (
+    SELECT * FROM events WHERE log_level <> 'HEARTBEAT'
 ),
 silver AS (
     SELECT * EXCLUDE (rn) FROM (
