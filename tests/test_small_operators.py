@@ -48,3 +48,12 @@ def test_layer_lag(spark):
     as_of = F.lit("2024-01-01 12:05:00").cast("timestamp_ntz")
     assert D.layer_lag(gold, "minute_bucket", as_of).collect()[0].seconds_behind == 180
     assert D.layer_lag(gold.limit(0), "minute_bucket", as_of).collect()[0].seconds_behind is None
+
+
+def test_a_layer_takes_the_description_it_is_given(spark, scratch):
+    store = TB.TableStore(spark, os.path.join(scratch, "described-" + uuid.uuid4().hex[:8]), prefix="d" + uuid.uuid4().hex[:6])
+    for text in ("Gold of one team's services", r"Now with a \ in it"):
+        TB.materialize_layer(store, spark.range(3), "gold", text)
+        assert store.description("gold") == text
+    TB.materialize_layer(store, spark.range(3), "gold")
+    assert store.description("gold") == text

@@ -108,6 +108,11 @@ class TableStore:
     def description(self, name: str) -> str | None:
         return self.spark.catalog.getTable(self.table_name(name)).description
 
+    def describe(self, name: str, description: str) -> None:
+        """Give a registered table a new description."""
+        text = description.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"COMMENT ON TABLE {self.table_name(name)} IS '{text}'")
+
     def read(self, name: str) -> DataFrame:
         """The layer as stored; by catalog name when registered in this session."""
         table = self.table_name(name)
@@ -188,7 +193,7 @@ def read_layer(store: TableStore, name: str) -> DataFrame:
 def materialize_layer(store: TableStore, df: DataFrame, name: str, description: str | None = None,
                       partition_by: Iterable[str] = ()) -> DataFrame:
     """Create or replace a derived layer from a query, with a description; safe to rerun."""
-    if description:
-        DESCRIPTIONS.setdefault(name, description)
     store.overwrite(name, df, partition_by)
+    if description:
+        store.describe(name, description)
     return store.read(name)
