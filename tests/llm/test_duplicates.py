@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -150,6 +151,28 @@ def test_passages_found_wherever_they_begin(spark):
         assert start <= r.first_word and r.first_word + r.words <= start + 56 and r.first_doc_id == 0
 
 
+def test_passages_equal_brute_force(spark):
+    """All copies of 19 words or more in full, of a template with many endings too."""
+    rng = random.Random(8)
+    template, copied, long = words(rng, 18), words(rng, 30), words(rng, 300)
+    texts = [words(rng, 9) + template + [f"x{i % 6}", f"y{i}"] + words(rng, 9) for i in range(36)]
+    texts += [words(rng, rng.randrange(40)) + copied[i % 4:] + words(rng, 25) for i in range(12)]
+    texts += [long, words(rng, 7) + long[3:-2] + words(rng, 7), long[:150] + ["edited"] + long[151:], ["again"] * 70]
+    first, want = {}, {}
+    runs = [(tuple(text[at:at + 19]), i, at) for i, text in enumerate(texts) for at in range(len(text) - 18)]
+    for run, *place in runs:
+        first.setdefault(run, place)
+    counts = Counter(run for run, *_ in runs)
+    for run, i, at in runs:
+        if counts[run] > 1:
+            removed = first[run][0] != i or at - first[run][1] >= 19
+            want.setdefault((i, removed), set()).update(range(at, at + 19))
+    got = {}
+    for r in repeated_passages(spark.createDataFrame([(i, " ".join(t), "en", "s") for i, t in enumerate(texts)], DOCS)).collect():
+        got.setdefault((r.doc_id, r.removed), set()).update(range(r.first_word, r.first_word + r.words))
+    assert got == want
+
+
 @pytest.mark.parametrize("search", [near_duplicate_groups, without_repeated_lines, repeated_passages])
 def test_no_rows(spark, search):
     assert search(spark.createDataFrame([], DOCS)).count() == 0

@@ -1,14 +1,13 @@
-"""Repeated passages across documents, wherever they begin.
+"""Repeated passages across documents, wherever they begin and end.
 
-Copied passages rarely match line breaks, so a paragraph here is a window of
-20 words whose start depends on its content alone: it starts at a run of five
-words whose hash is the smallest within 32 successive runs.  A passage of 51
-words or more thus holds a whole paragraph that starts alike in every document.
+Copied passages rarely match line breaks, so every run of 19 successive words
+is looked up.  Two windows of 20 words without inner repeats share at least 0.8
+of their five-word shingles exactly when they share such a run.
 
-Paragraphs whose first run occurs once can't have a copy and drop out.  The
-others are banded by MinHash, those that collide are verified by the exact
-Jaccard similarity of their five-word shingles, and connected ones form a
-component, of which the first paragraph is kept.
+To keep the tables small, successive runs around one smallest shingle form a
+block.  A repeated run's smallest shingle is repeated too, so all other blocks
+drop out, and equal blocks are looked up once.  No two texts are ever compared,
+so a passage with very many copies or variants costs no more than others.
 """
 
 from __future__ import annotations
@@ -21,23 +20,14 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewatch.llm.components import connected_components
 from tidewatch.llm.stored import stored
 
 SHINGLE_WORDS = 5
-PARAGRAPH_WORDS = 20
-START_RUNS = 32
-SET_SHINGLES = PARAGRAPH_WORDS - SHINGLE_WORDS + 1
-SIMILARITY = 0.8
-RECALL = 0.99
-BAND_ROWS = 6
+RUN_WORDS = 19
+RUN_SHINGLES = RUN_WORDS - SHINGLE_WORDS + 1
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-
-
-def tuned_bands(similarity: float = SIMILARITY, recall: float = RECALL, rows: int = BAND_ROWS) -> int:
-    """The fewest bands of `rows` MinHash values with which a pair at `similarity` collides this surely."""
-    return int(np.ceil(np.log(1 - recall) / np.log(1 - similarity ** rows)))
+_PLACE = np.uint64((1 << 20) - 1)
 
 
 def shingle_hashes(text: bytes | None) -> np.ndarray:
@@ -59,19 +49,6 @@ def _rolled(hashes: np.ndarray, size: int) -> np.ndarray:
     return total
 
 
-def paragraph_starts(shingles: np.ndarray) -> np.ndarray:
-    """First words of a text's paragraphs."""
-    n = len(shingles) - SET_SHINGLES + 1
-    if n < 1:
-        return np.zeros(0, np.int64)
-    starts, width = shingles[:n], min(START_RUNS, n)
-    least = _sliding(np.minimum, starts, width)
-    around = np.zeros(width - 1, np.uint64)
-    chosen = _sliding(np.maximum, np.concatenate([around, least, around]), width) == starts
-    chosen[1:] &= starts[1:] != starts[:-1]
-    return np.flatnonzero(chosen)
-
-
 def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     """`pick` (a minimum or maximum) over each `width` successive values."""
     size = 1
@@ -82,35 +59,50 @@ def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def blocks_of(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First run, number of runs, smallest shingle and hash of each block of a text."""
+    if len(shingles) < RUN_SHINGLES:
+        none = np.zeros(0, np.uint64)
+        return none.astype(np.int64), none.astype(np.int64), none, none
+    # The place in the low bits parts a shingle from its own repeats nearby.
+    places = np.arange(len(shingles), dtype=np.uint64) & _PLACE
+    least = _sliding(np.minimum, (shingles & ~_PLACE) | places, RUN_SHINGLES)
+    starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
+    sizes = np.diff(starts, append=len(least))
+    smallest = shingles[starts + ((least[starts] - places[starts]) & _PLACE).astype(np.int64)]
+    placed = (_rolled(shingles, RUN_SHINGLES) + _within(sizes).astype(np.uint64)) * _MIX
+    return starts, sizes, smallest, np.add.reduceat(placed ^ (placed >> np.uint64(29)), starts)
+
+
+def _within(sizes: np.ndarray) -> np.ndarray:
+    """0, 1, ... anew for each of `sizes`."""
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, first_word, words, removed, first_doc_id): stretches of text that occur more than once.
 
     `first_word` counts from 0.  The first occurrence, by document id and
-    place, has `removed` false and is listed too; overlapping paragraphs of one
-    decision are merged.  `first_doc_id` is the smallest id among the documents
-    that hold the first occurrences of what the stretch repeats.  Texts under
-    20 words and null ones have no paragraph.  Rows that repeat both id and
-    text count as one document.
+    place, has `removed` false and is listed too, with what overlaps it in its
+    own document; overlapping runs of one decision are merged.  Words that are
+    in stretches of both decisions go with the removed one.  `first_doc_id` is
+    the smallest id among the documents that hold the first occurrences of
+    what the stretch repeats.  Texts under 19 words and null ones have no
+    stretch.  Rows that repeat both id and text count as one document.
     """
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(doc_id, text).alias("doc"),
                         F.col(text).cast("binary").alias("text"))
-    found = stored(texts.mapInPandas(_find, "doc_id long, doc long, start int, anchor long, content long"), "paragraphs")
-    anchors = found.groupBy("anchor").agg(F.min(F.struct("doc", "start")).alias("a"), F.max(F.struct("doc", "start")).alias("b"))
-    # Stored first, so that Spark can split the join where a very common anchor is.
-    anchors = stored(anchors.where("a <> b").select("anchor"), "anchors")
-    shared = stored(found.join(anchors, "anchor", "left_semi").drop("anchor"), "shared")
-
-    place = F.struct("doc_id", "doc", "start")
-    contents = shared.groupBy("content").agg(F.min(place).alias("first"), F.max(place).alias("last"),
-                                             F.count(F.lit(1)).alias("times"))
-    groups = connected_components(_similar(texts, contents))
-    named = contents.join(groups.withColumnRenamed("node", "content"), "content", "left").select(
-        "content", "first", "last", F.coalesce("component", "content").alias("component"))
-    firsts = (named.groupBy("component").agg(F.min("first").alias("origin"), F.max("last").alias("end"))
-              .where("origin <> end").select("component", "origin"))
-    repeated = (shared.join(named.select("content", "component").join(firsts, "component"), "content")
-                .select("doc_id", "doc", "start", (place != F.col("origin")).alias("removed"),
-                        F.col("origin.doc_id").alias("first_doc_id")).distinct())
+    found = stored(texts.mapInPandas(_find, "doc_id long, doc long, start int, size int, least long, block long"), "blocks")
+    # Stored first, so that Spark can split the join where a very common shingle is.
+    common = stored(found.groupBy("least").count().where("count > 1").select("least"), "common")
+    shared = stored(found.join(common, "least", "left_semi").drop("least"), "shared")
+
+    origins = stored(_origins(texts, shared), "origins")
+    repeated = shared.join(origins, "block").select(
+        "doc_id", "doc", (F.col("start") + F.col("low")).alias("start"),
+        (F.col("start") + F.col("high") + RUN_WORDS).alias("end"),
+        ((F.col("doc") != F.col("origin_doc")) | (F.col("start") - F.col("origin_start") >= RUN_WORDS)).alias("removed"),
+        F.col("origin_id").alias("first_doc_id"))
     return _merged(repeated)
 
 
@@ -118,70 +110,57 @@ def _find(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for at in range(0, len(batch), 1024):
             part = batch.iloc[at:at + 1024]
-            starts, anchors, contents = [], [], []
-            for text in part["text"]:
-                shingles = shingle_hashes(text)
-                first = paragraph_starts(shingles)
-                starts.append(first)
-                anchors.append(shingles[first])
-                contents.append(_rolled(shingles, SET_SHINGLES)[first] if len(first) else shingles[first])
-            rows = part[["doc_id", "doc"]].iloc[np.repeat(np.arange(len(part)), list(map(len, starts)))]
-            yield rows.assign(start=np.concatenate(starts), anchor=np.concatenate(anchors).view(np.int64),
-                              content=np.concatenate(contents).view(np.int64))
-
-
-def _similar(texts: DataFrame, contents: DataFrame) -> DataFrame:
-    """Links (a, b) between different paragraph contents that are similar enough.
-
-    Within a band each content is compared with the commonest one, not with
-    all others.  Those unlike it are compared among themselves in the same way
-    once more.  Bands are long, so unlike contents rarely meet in one.
+            blocks = [blocks_of(shingle_hashes(text)) for text in part["text"]]
+            start, size, least, block = map(np.concatenate, zip(*blocks))
+            rows = part[["doc_id", "doc"]].iloc[np.repeat(np.arange(len(part)), [len(b[0]) for b in blocks])]
+            yield rows.assign(start=start, size=size, least=least.view(np.int64), block=block.view(np.int64))
+
+
+def _origins(texts: DataFrame, shared: DataFrame) -> DataFrame:
+    """(block, low, high, origin_id, origin_doc, origin_start): where a block's runs `low` to `high` occur first.
+
+    `origin_start` is where the block would start there.  Runs that occur once
+    are left out.
     """
-    bands = tuned_bands()
-    seeds = np.random.default_rng(0).integers(1, 1 << 62, bands * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-
-    def sign(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.iloc[at:at + 256]
-                sets = np.concatenate([shingle_hashes(text)[np.asarray(starts)[:, None] + np.arange(SET_SHINGLES)]
-                                       for text, starts in zip(part["text"], part["starts"])])
-                keys = np.zeros((len(sets), bands), np.uint64) + np.arange(bands, dtype=np.uint64)
-                for i, seed in enumerate(seeds):
-                    mixed = sets * seed
-                    keys[:, i // BAND_ROWS] = (keys[:, i // BAND_ROWS] ^ (mixed ^ (mixed >> np.uint64(32))).min(axis=1)) * _MIX
-                yield pd.DataFrame({"content": np.concatenate(part["contents"].tolist()),
-                                    "times": np.concatenate(part["times"].tolist()),
-                                    "shingles": list(sets.view(np.int64)), "bands": list(keys.view(np.int64))})
-
-    wanted = contents.groupBy(F.col("first.doc").alias("doc")).agg(
-        F.collect_list(F.struct(F.col("first.start").alias("start"), "content", "times")).alias("places")).select(
-        "doc", F.col("places.start").alias("starts"), F.col("places.content").alias("contents"), F.col("places.times").alias("times"))
-    signed = stored(texts.join(wanted, "doc").select("text", "starts", "contents", "times").mapInPandas(
-        sign, "content long, times long, shingles array<long>, bands array<long>"), "signed")
-    shingles = lambda name: signed.select(F.col("content").alias(name), F.col("shingles").alias(f"{name}_shingles"))
-    alike = (F.size(F.array_intersect("a_shingles", "b_shingles"))
-             >= SIMILARITY * F.size(F.array_union("a_shingles", "b_shingles")))
-
-    waiting, links = signed.select("content", "times", F.explode("bands").alias("band")), []
-    for _ in range(2):
-        leaders = (waiting.groupBy("band").agg(F.max(F.struct("times", "content")).alias("leader"),
-                                               F.min("content").alias("low"), F.max("content").alias("high"))
-                   .where("low <> high").select("band", F.col("leader.content").alias("a")))
-        pairs = stored(waiting.join(leaders, "band").where("a <> content").withColumnRenamed("content", "b"), "pairs")
-        compared = stored(pairs.select("a", "b").distinct().join(shingles("a"), "a").join(shingles("b"), "b")
-                          .select("a", "b", alike.alias("alike")), "compared")
-        links.append(compared.where("alike").select("a", "b"))
-        waiting = pairs.join(compared.where("not alike"), ["a", "b"]).select(F.col("b").alias("content"), "times", "band")
-    return links[0].union(links[1]).distinct()
-
-
-def _merged(paragraphs: DataFrame) -> DataFrame:
-    """One row for each stretch of overlapping or touching paragraphs with the same decision."""
-    order = Window.partitionBy("doc", "removed").orderBy("start")
-    begins = F.coalesce(F.col("start") > F.lag("start").over(order) + PARAGRAPH_WORDS, F.lit(True))
-    return (paragraphs.withColumn("begins", begins.cast("int")).withColumn("stretch", F.sum("begins").over(order))
+    place = F.struct("doc_id", "doc", "start")
+    blocks = shared.groupBy("block").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.first("size").alias("size"))
+    wanted = blocks.groupBy(F.col("first.doc").alias("doc")).agg(F.collect_list(F.struct(
+        F.col("first.start").alias("start"), "size", "block", (F.col("first") != F.col("last")).alias("again"))).alias("b")).select(
+        "doc", *(F.col(f"b.{name}").alias(name) for name in ("start", "size", "block", "again")))
+    runs = stored(texts.dropDuplicates(["doc"]).join(wanted, "doc").mapInPandas(
+        _runs, "doc_id long, doc long, start int, at int, block long, again boolean, run long"), "runs")
+    # Stored, so that Spark can split the join where a very common run is.
+    firsts = stored(runs.groupBy("run").agg(F.min(place).alias("origin"), F.max(place).alias("end"), F.max("again").alias("again"))
+                    .where("again or origin <> end").select("run", "origin"), "firsts")
+    return (runs.select("run", "block", "at").join(firsts, "run")
+            .groupBy("block", F.col("origin.doc_id").alias("origin_id"), F.col("origin.doc").alias("origin_doc"),
+                     (F.col("origin.start") - F.col("at")).alias("origin_start"))
+            .agg(F.min("at").alias("low"), F.max("at").alias("high")))
+
+
+def _runs(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for at in range(0, len(batch), 256):
+            part = batch.iloc[at:at + 256]
+            rows = []
+            for text, start, size in zip(part["text"], part["start"], part["size"]):
+                within = _within(size)
+                places = np.repeat(start, size) + within
+                rows.append((places, within, _rolled(shingle_hashes(text), RUN_SHINGLES)[places]))
+            start, within, run = map(np.concatenate, zip(*rows))
+            sizes = np.concatenate(part["size"].tolist())
+            yield part[["doc_id", "doc"]].iloc[np.repeat(np.arange(len(part)), [len(r[0]) for r in rows])].assign(
+                start=start, at=within, block=np.repeat(np.concatenate(part["block"].tolist()), sizes),
+                again=np.repeat(np.concatenate(part["again"].tolist()), sizes), run=run.view(np.int64))
+
+
+def _merged(stretches: DataFrame) -> DataFrame:
+    """One row for each stretch of overlapping or touching ones with the same decision."""
+    order = Window.partitionBy("doc", "removed").orderBy("start", "end")
+    before = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return (stretches.withColumn("begins", F.coalesce(F.col("start") > before, F.lit(True)).cast("int"))
+            .withColumn("stretch", F.sum("begins").over(order.rowsBetween(Window.unboundedPreceding, 0)))
             .groupBy("doc", "removed", "stretch").agg(
                 F.min("doc_id").alias("doc_id"), F.min("start").alias("first_word"),
-                (F.max("start") - F.min("start") + PARAGRAPH_WORDS).alias("words"), F.min("first_doc_id").alias("first_doc_id"))
+                (F.max("end") - F.min("start")).alias("words"), F.min("first_doc_id").alias("first_doc_id"))
             .select("doc_id", "first_word", "words", "removed", "first_doc_id"))
