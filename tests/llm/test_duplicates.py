@@ -152,7 +152,7 @@ def test_passages_found_wherever_they_begin(spark):
 
 
 def test_passages_equal_brute_force(spark):
-    """All copies of 19 words or more in full, of a template with many endings too."""
+    """All copies of 19 words or more in full, of a template with many endings too, and similar lines whole."""
     rng = random.Random(8)
     template, copied, long = words(rng, 18), words(rng, 30), words(rng, 300)
     texts = [words(rng, 9) + template + [f"x{i % 6}", f"y{i}"] + words(rng, 9) for i in range(36)]
@@ -167,12 +167,27 @@ def test_passages_equal_brute_force(spark):
         if counts[run] > 1:
             removed = first[run][0] != i or at - first[run][1] >= 19
             want.setdefault((i, removed), set()).update(range(at, at + 19))
+    shingles = [{tuple(text[at:at + 5]) for at in range(len(text) - 4)} for text in texts]
+    alike = [(i, j) for i in range(len(texts)) for j in range(i) if len(shingles[i] & shingles[j]) >= 0.8 * len(shingles[i] | shingles[j])]
+    group = smallest_reachable(range(len(texts)), alike)
+    for i in {i for pair in alike for i in pair}:
+        want.setdefault((i, group[i] != i), set()).update(range(len(texts[i])))
     got = {}
     for r in repeated_passages(spark.createDataFrame([(i, " ".join(t), "en", "s") for i, t in enumerate(texts)], DOCS)).collect():
         got.setdefault((r.doc_id, r.removed), set()).update(range(r.first_word, r.first_word + r.words))
     assert got == want
 
 
+def test_edited_lines_are_removed_whole(spark):
+    rng = random.Random(9)
+    line = words(rng, 60)
+    edited = [line[:at] + [f"edit{at}"] + line[at + 1:] for at in (30, 8, 52, 30)]
+    texts = ["\n".join(" ".join(part) for part in (words(rng, 12), text, words(rng, 25))) for text in [line, *edited]]
+    got = repeated_passages(spark.createDataFrame([(i, t, "en", "s") for i, t in enumerate(texts)], DOCS)).collect()
+    assert {(r.doc_id, r.first_word, r.words) for r in got if r.removed} == {(i, 12, 60) for i in range(1, 5)}
+    assert (0, 12, 60) in {(r.doc_id, r.first_word, r.words) for r in got if not r.removed}
+
+
 @pytest.mark.parametrize("search", [near_duplicate_groups, without_repeated_lines, repeated_passages])
 def test_no_rows(spark, search):
     assert search(spark.createDataFrame([], DOCS)).count() == 0

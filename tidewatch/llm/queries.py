@@ -107,5 +107,5 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Stretches of 20 words or more that occur in several places, with the document that has them first."""
+    """Stretches of 19 words or more that occur in several places, with the document that has them first."""
     return repeated_passages(read(spark, folder, "documents"))
