@@ -13,8 +13,10 @@ from tidewatch.llm.lines import without_repeated_lines
 from tidewatch.llm.mixing import mixed, with_topic
 from tidewatch.llm.packing import packed, token_pieces
 from tidewatch.llm.passages import repeated_passages
+from tidewatch.llm.phrases import collocations
 from tidewatch.llm.sharding import interleaved_shards
 from tidewatch.llm.simhash import near_duplicate_groups
+from tidewatch.llm.topk import highest_inner_products
 from tidewatch.llm.toxicity import fit_toxicity_model, with_toxicity
 from tidewatch.sources.channel import table_path
 
@@ -109,3 +111,19 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Stretches of 19 words or more that occur in several places, with the document that has them first."""
     return repeated_passages(read(spark, folder, "documents"))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2000 strongest phrases of two or three words."""
+    found = collocations(read(spark, folder, "documents"))
+    return found.select(F.col("scope").alias("lang"), F.col("rank").cast("long").alias("rank"), "phrase",
+                        *[F.col(c).cast("long").alias(c) for c in ("a", "l", "r", "n", "score")])
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 highest inner products of every hundredth vector, over components in units of 1/1024."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024).cast("long"))
+    vectors = read(spark, folder, "embeddings").where(finite).select("vec_id", whole.alias("vector"))
+    queries = vectors.where(F.col("vec_id") % 100 == 0).withColumnRenamed("vec_id", "query_id")
+    return highest_inner_products(vectors, queries)
