@@ -3,13 +3,24 @@
 Every word occurrence gives one window: the word and those that follow it, as
 many as the longest phrase has, padded with nulls where the piece of text
 ends.  Only these windows are counted.  A shorter phrase's count is the total
-of the windows that begin with it, so one ROLLUP over the window's columns
-sums the counts of all lengths.
+of the windows that begin with it.  Windows with the same beginning are
+shuffled to the same task, which adds up the phrases one word shorter; a ROLLUP
+sums the shorter ones.
+
+Most windows of a text are rare, so their counts are its largest shuffle.
+Tasks count windows in Arrow batches first, up to a bounded number of
+different ones at a time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import uuid
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.llm.stored import stored
@@ -20,38 +31,103 @@ ABSORBED_PERCENT = 50
 PER_SCOPE = 2000
 
 #: Characters that end a piece of text, and those that part words within one.
-PIECE_ENDS = ".,;:!?\n\x0b\x0c\r"
-WORD_GAPS = " \t"
-_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-
-
-def _words(text: Column) -> Column:
-    """Arrays of words, one for each piece of the text."""
-    plain = F.translate(F.coalesce(text, F.lit("")), _CAPITALS + PIECE_ENDS + WORD_GAPS,
-                        _CAPITALS.lower() + "\n" * len(PIECE_ENDS) + " " * len(WORD_GAPS))
-    return F.explode(F.split(plain, "\n"))
+PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
+WORD_GAPS = b" \t"
+
+_BYTES = np.arange(256, dtype=np.uint8)
+_LOWER = np.where((_BYTES >= ord("A")) & (_BYTES <= ord("Z")), _BYTES + 32, _BYTES).astype(np.uint8)
+_ENDS_PIECE = np.isin(_BYTES, list(PIECE_ENDS))
+_IN_WORD = ~np.isin(_BYTES, list(PIECE_ENDS + WORD_GAPS))
+_SLICE_BYTES = 1 << 22
+_MOST_HELD = 2_000_000
+
+
+def _windows(scope: pa.Array, text: pa.Array, longest: int) -> pa.Table:
+    """One row for each word of the texts: (scope, window), the window's words joined by blanks, which no word has."""
+    offsets = np.frombuffer(text.buffers()[1], np.int32)[text.offset:text.offset + len(text) + 1]
+    body = np.frombuffer(text.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+    bounds = np.zeros(len(body) + 1, bool)  # where a text begins
+    bounds[offsets - offsets[0]] = True
+    word = np.concatenate([[False], _IN_WORD[body], [False]])
+    begin = np.flatnonzero(word[1:-1] & (~word[:-2] | bounds[:-1]))
+    end = np.flatnonzero(word[1:-1] & (~word[2:] | bounds[1:])) + 1
+    letters = np.concatenate([[0], np.cumsum(end - begin)]).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(begin), pa.py_buffer(letters), pa.py_buffer(_LOWER[body[word[1:-1]]]))
+    doc = np.searchsorted(offsets[1:] - offsets[0], begin, "right")
+    piece = np.cumsum(_ENDS_PIECE[body])[begin] if len(begin) else begin
+
+    following = [words]
+    for ahead in range(1, longest):
+        same = np.zeros(len(begin), bool)
+        same[:-ahead] = (doc[ahead:] == doc[:-ahead]) & (piece[ahead:] == piece[:-ahead])
+        at = np.arange(ahead, len(begin) + ahead)
+        following.append(words.take(pa.array(np.where(same, at, 0), mask=~same)))
+    return pa.table({"scope": scope.take(pa.array(doc)),
+                     "window": pc.binary_join_element_wise(*following, " ", null_handling="skip")})
+
+
+def _counted(longest: int):
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, held = ["scope", "window"], []
+
+        def merged() -> pa.Table:
+            return pa.concat_tables(held).group_by(keys).aggregate([("count", "sum")]).rename_columns([*keys, "count"])
+
+        def in_order(table: pa.Table) -> Iterator[pa.RecordBatch]:
+            # Neighbours that begin alike compress well in the shuffle.
+            yield from table.sort_by("window").to_batches(max_chunksize=100_000)
+
+        for batch in batches:
+            scope, text = (pc.fill_null(batch.column(i), other) for i, other in ((0, "und"), (1, "")))
+            ends = np.cumsum(pc.binary_length(text).to_numpy(zero_copy_only=False))
+            at = 0
+            while at < len(text):
+                to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + _SLICE_BYTES, "right")))
+                windows = _windows(scope.slice(at, to - at), text.slice(at, to - at), longest)
+                held.append(windows.group_by(keys).aggregate([([], "count_all")]).rename_columns([*keys, "count"]))
+                at = to
+                if sum(map(len, held)) > _MOST_HELD:
+                    held = [merged()]
+                    if len(held[0]) > _MOST_HELD // 2:
+                        yield from in_order(held.pop())
+        if held:
+            yield from in_order(merged())
+
+    return count
 
 
 def phrase_counts(docs: DataFrame, text: str = "text", scope: str = "lang", longest: int = LONGEST,
                   least: int = LEAST_COUNT) -> DataFrame:
-    """(scope, words, count): phrases of up to `longest` words that occur `least` times or more.
+    """(scope, phrase, count): phrases of up to `longest` words, at least two, that occur `least` times or more.
 
-    An empty `words` carries the number of all word occurrences of its scope.
+    An empty `phrase` carries the number of all word occurrences of its scope.
     """
-    columns = [f"_{i}" for i in range(longest)]
-    words = (docs.select(F.coalesce(scope, F.lit("und")).alias("scope"), _words(F.col(text)).alias("piece"))
-             .select("scope", F.array_remove(F.split("piece", " "), "").alias("words")))
-    following = [F.slice("words", i + 1, F.size("words")).alias(c) for i, c in enumerate(columns)]
-    windows = (words.select("scope", F.explode(F.arrays_zip(*following)).alias("window")).select("scope", "window.*")
-               .groupBy("scope", *columns).agg(F.count(F.lit(1)).alias("count")))
-    # A window is complete here.  The last word of a rare one no longer matters, so it needn't be shuffled again.
-    kept = windows.withColumn(columns[-1], F.when(F.col("count") >= least, F.col(columns[-1])))
-    size = longest - F.round(F.log2(F.grouping_id() + 1)).cast("int")  # columns that the row is grouped by
-    totals = kept.rollup("scope", *columns).agg(F.sum("count").alias("count"), size.alias("size"))
-    return (totals.select("scope", "size", "count", F.slice(F.array(*columns), 1, F.greatest("size", F.lit(0))).alias("words"))
-            .where((F.col("size") == 0) | ((F.col("size") > 0) & (F.col("count") >= least)
-                                           & F.element_at("words", -1).isNotNull()))
-            .select("scope", "words", "count"))
+    head = F.substring_index("window", " ", longest - 1)
+    windows = (docs.select(F.col(scope).cast("string").alias("scope"), F.col(text).alias("text"))
+               .mapInArrow(_counted(longest), "scope string, window string, count long")
+               .repartition("scope", head)
+               # Both uses below read one shuffle, as nothing of theirs is pushed below this count.
+               .observe(f"windows_{uuid.uuid4().hex[:12]}", F.max(F.length("window")).alias("longest"), F.sum("count").alias("words"))
+               .withColumn("head", head))
+    total = F.sum("count").alias("count")
+    whole = (windows.groupBy("scope", "head", "window").agg(total)
+             .where((F.col("count") >= least) & (F.size(F.split("window", " ")) == longest))
+             .select("scope", F.col("window").alias("phrase"), "count"))
+
+    # Heads are complete where they are.  Rare ones only add to the words that they begin with.
+    words = F.split("head", " ")
+    first = [f"_{i}" for i in range(longest - 2)]
+    heads = (windows.groupBy("scope", "head").agg(total)
+             .select("scope", *[F.get(words, F.lit(i)).alias(c) for i, c in enumerate(first)], "count",
+                     F.when((F.size(words) == longest - 1) & (F.col("count") >= least), F.col("head")).alias("head"))
+             .groupBy("scope", *first, "head").agg(total))
+    dropped = F.round(F.log2(F.grouping_id() + 1)).cast("int")  # columns that a total isn't grouped by
+    begins = F.slice(F.array(F.lit(""), *first), 2, longest - 1 - F.col("dropped"))
+    shorter = (heads.rollup("scope", *first, "head").agg(total, dropped.alias("dropped")).where(F.col("dropped") < longest)
+               .select("scope", F.when(F.col("dropped") == 0, F.col("head"))
+                       .when(~F.exists(begins, lambda word: word.isNull()), F.array_join(begins, " ")).alias("phrase"), "count")
+               .where((F.col("count") >= least) | (F.col("phrase") == "")).where("phrase is not null"))
+    return whole.union(shorter)
 
 
 def collocations(docs: DataFrame, text: str = "text", scope: str = "lang", longest: int = LONGEST,
@@ -66,8 +142,8 @@ def collocations(docs: DataFrame, text: str = "text", scope: str = "lang", longe
     Rows with a null scope form the scope `und`.  A null text is empty, repeated
     rows count each time, and other columns of `docs` don't matter.
     """
-    counted = stored(phrase_counts(docs, text, scope, longest, least)
-                     .withColumn("phrase", F.array_join("words", " ")), "phrases")
+    counted = stored(phrase_counts(docs, text, scope, longest, least), "phrases").withColumn(
+        "words", F.when(F.col("phrase") == "", F.array().cast("array<string>")).otherwise(F.split("phrase", " ")))
     known = counted.where(F.size("words") > 0)
     candidates = known.where(F.size("words") > 1)
     parts = known.select("scope", "phrase", "count")
