@@ -41,15 +41,30 @@ def test_gold_reads_no_messages(spark, sf_small):
     assert "$.message" in _plan(jobs.silver_layer(spark, sf_small))
 
 
-@pytest.mark.parametrize("name", ["recent_health", "worst_service", "rank_services", "silent_services", "team_health"])
-def test_recent_queries_store_no_events(spark, sf_small, name, monkeypatch):
-    stored = []
+@pytest.fixture
+def stored(spark, monkeypatch):
+    """Every DataFrame that a job checkpoints."""
+    frames = []
     frame = type(spark.range(1))
     checkpoint = frame.checkpoint
-    monkeypatch.setattr(frame, "checkpoint",
-                        lambda df, eager=True: stored.append(df.columns) or checkpoint(df, eager))
+    monkeypatch.setattr(frame, "checkpoint", lambda df, eager=True: frames.append(df) or checkpoint(df, eager))
+    return frames
+
+
+@pytest.mark.parametrize("name", ["recent_health", "worst_service", "rank_services", "silent_services", "team_health",
+                                  "layer_freshness", "layer_row_count", "region_health", "true_recent_p95",
+                                  "approx_recent_p95", "incident_impact", "recent_error_messages"])
+def test_recent_queries_store_no_events(spark, sf_small, name, stored):
+    getattr(jobs, name)(spark, sf_small)
+    assert stored and all(df.columns == ["event_id"] or "event_id" not in df.columns for df in stored)
+
+
+@pytest.mark.parametrize("name", ["incident_report", "root_cause_candidates"])
+def test_causes_store_only_the_events_they_explain(spark, sf_small, name, stored):
     getattr(jobs, name)(spark, sf_small)
-    assert stored and all("event_id" not in columns for columns in stored)
+    silver = jobs.silver_layer(spark, sf_small).count()
+    events = [df.count() for df in stored if "event_id" in df.columns and len(df.columns) > 1]
+    assert len(events) == 1 and 0 < events[0] < silver / 4
 
 
 def test_live_feed_is_a_top_k(spark, sf_small):

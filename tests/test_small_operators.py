@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from compare import rows_of
 from fixtures import at, golden_rows, records
 from tidewatch.operators import dashboard as D
 from tidewatch.operators import health as H
@@ -57,3 +58,12 @@ def test_a_layer_takes_the_description_it_is_given(spark, scratch):
         assert store.description("gold") == text
     TB.materialize_layer(store, spark.range(3), "gold")
     assert store.description("gold") == text
+
+
+def test_latest_among_equals_filtering_all_of_silver(spark):
+    typed = Layers(records(spark, golden_rows())).typed
+    for start in ("12:00:00", "12:01:00", "12:02:00", "12:02:30"):
+        # The copy of `h` at 12:01 and one of the two without an id lose, wherever the minutes begin.
+        wanted = lambda events: events.where((F.col("event_ts") >= F.lit(at(start)).cast("timestamp_ntz"))
+                                             & (F.col("event_ts") < F.lit(at("12:02:30")).cast("timestamp_ntz") + F.expr("INTERVAL 1 SECOND")))
+        assert rows_of(S.latest_among(typed, wanted)) == rows_of(wanted(S.dedup_latest(typed)))

@@ -7,6 +7,8 @@ newer than itself.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -138,12 +140,24 @@ def layer_preview(layer: DataFrame, n: int = 10) -> DataFrame:
 
 def layer_row_count(bronze: DataFrame, silver: DataFrame, gold: DataFrame, serving: DataFrame) -> DataFrame:
     """Row count of each layer."""
-    parts = [("Bronze", bronze), ("Silver", silver), ("Gold", gold), ("Serving", serving)]
-    out = None
-    for label, df in parts:
-        row = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(label).alias("layer"), "row_count")
-        out = row if out is None else out.unionByName(row)
-    return out
+    return _labelled_counts({label: df.agg(F.count(F.lit(1)).alias("row_count")) for label, df in
+                             (("Bronze", bronze), ("Silver", silver), ("Gold", gold), ("Serving", serving))})
+
+
+def row_count_from_gold(bronze: DataFrame, gold: DataFrame) -> DataFrame:
+    """Row count of each layer where only Bronze and Gold are at hand.
+
+    Every Silver row is one request of one Gold row, and Serving is a copy of Gold.
+    """
+    rows = gold.agg(F.count(F.lit(1)).alias("row_count"))
+    requests = gold.agg(F.coalesce(F.sum("request_count"), F.lit(0)).alias("row_count"))
+    return _labelled_counts({"Bronze": bronze.agg(F.count(F.lit(1)).alias("row_count")), "Silver": requests,
+                             "Gold": rows, "Serving": rows})
+
+
+def _labelled_counts(counts: dict[str, DataFrame]) -> DataFrame:
+    rows = [count.select(F.lit(label).alias("layer"), "row_count") for label, count in counts.items()]
+    return reduce(DataFrame.unionByName, rows)
 
 
 def silent_services(serving: DataFrame, catalog: DataFrame, as_of: Column,

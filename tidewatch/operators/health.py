@@ -22,23 +22,23 @@ def flag_errors(events: DataFrame, min_status: int = S.ERROR_STATUS) -> DataFram
 
 
 def health_by(events: DataFrame, keys: Sequence[str], requests: str = "request_count",
-              errors: str = "error_count", newest: str | None = None) -> DataFrame:
+              errors: str = "error_count", newest: Sequence[str] = ()) -> DataFrame:
     """requests, errors, error rate and exact P95 latency per group of `keys`.
 
-    `newest` names a further column for each group's newest event time.
+    For each column in `newest`, its greatest value in the group follows as `newest_<column>`.
 
     NULL keys form groups of their own; a group without events has no row.
     """
     return (
         events.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias(requests), S.error_count().alias(errors),
-             S.p95().alias("p95_latency_ms"), *([F.max("event_ts").alias(newest)] if newest else []))
+             S.p95().alias("p95_latency_ms"), *[F.max(c).alias(f"newest_{c}") for c in newest])
         .select(*keys, requests, errors, S.div0(errors, requests).alias("error_rate"), "p95_latency_ms",
-                *([newest] if newest else []))
+                *[f"newest_{c}" for c in newest])
     )
 
 
-def service_health(silver: DataFrame, newest: str | None = None) -> DataFrame:
+def service_health(silver: DataFrame, newest: Sequence[str] = ()) -> DataFrame:
     """Gold: one row per (service, event-time minute) holding at least one event."""
     return health_by(silver.withColumn("minute_bucket", minute_bucket("event_ts")),
                      ["service", "minute_bucket"], newest=newest)

@@ -100,6 +100,13 @@ def incident_impact(silver: DataFrame, incidents: DataFrame) -> DataFrame:
     )
 
 
+def within_incidents(events: DataFrame, incidents: DataFrame) -> DataFrame:
+    """The events of a service inside one of its incidents, as they are."""
+    covered = incident_minutes(incidents).select(F.col("service").alias("_service"), F.col("minute_bucket").alias("_minute"))
+    return events.join(covered, (F.col("service") == F.col("_service")) & (minute_bucket("event_ts") == F.col("_minute")),
+                       "left_semi")
+
+
 def recent_errors(silver: DataFrame, as_of: Column, minutes: int = 5) -> DataFrame:
     """Error rows whose event minute is at or after as_of minus `minutes`."""
     return silver.where(S.is_error() & (minute_bucket("event_ts") >= shift_minutes(as_of, -minutes)))

@@ -8,7 +8,7 @@ go to the greatest remaining columns in column order with NULLs lowest.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from tidewatch.functions import payload as P
 from tidewatch.schemas import SILVER_COLUMNS
 
 HEARTBEAT = "HEARTBEAT"
+FEW_IDS = 1_000_000  # about 50 MB
 
 # The leading Silver columns, up to the last one that health aggregates read.
 HEALTH_COLUMNS = SILVER_COLUMNS[:SILVER_COLUMNS.index("latency_ms") + 1]
@@ -64,6 +65,21 @@ def dedup_latest(events: DataFrame, key: str = "event_id", columns: Sequence[str
         .select(*columns)
 
 
+def latest_among(copies: DataFrame, wanted: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The Silver rows that `wanted` keeps, without deduplicating the others.
+
+    `wanted` filters or semi-joins events row by row.  An event it keeps is
+    itself one of the copies it keeps, so only ids with such a copy compete.
+    Those ids are found first.  If they are few, they are broadcast and no
+    other event is shuffled, whatever the history.
+    """
+    ids = wanted(copies).select("event_id").distinct().checkpoint()
+    if ids.count() <= FEW_IDS:
+        ids = F.broadcast(ids)
+    rivals = copies.join(ids, copies["event_id"].eqNullSafe(ids["event_id"]), "left_semi")
+    return wanted(dedup_latest(rivals))
+
+
 def typed_requests(bronze: DataFrame) -> DataFrame:
     """Typed Bronze rows without heartbeats: the rows deduplication competes over."""
     return drop_heartbeats(flatten_events(bronze))

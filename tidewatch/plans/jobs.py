@@ -2,8 +2,9 @@
 
 Each job takes a SparkSession and the folder holding the input Parquet tables
 (`log_records`, `channel_status`, `service_catalog`) and returns a
-DataFrame.  Jobs that read Silver from several branches checkpoint it once
-when called; the rest stay lazy until the caller asks for rows.  Only small
+DataFrame.  Jobs that need health and a few minutes of events checkpoint Gold
+and deduplicate only those events; the consistency checks, which compare all of
+Silver, checkpoint that.  The rest stay lazy until the caller asks for rows.  Only small
 results reach the driver (the four consistency checks, which must fail the
 run when one does not hold).
 """
@@ -63,8 +64,8 @@ def rank_services(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def layer_freshness(spark: SparkSession, folder: str) -> DataFrame:
-    layers = from_folder(spark, folder, reuse=True)
-    return D.layer_freshness(layers.bronze, layers.silver, layers.gold, layers.serving,
+    layers = from_folder(spark, folder, reuse_gold=True)
+    return D.layer_freshness(layers.bronze, layers.silver_landings, layers.gold, layers.serving,
                              layers.newest_landing())
 
 
@@ -82,8 +83,8 @@ def layer_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def layer_row_count(spark: SparkSession, folder: str) -> DataFrame:
-    layers = from_folder(spark, folder, reuse=True)
-    return D.layer_row_count(layers.bronze, layers.silver, layers.gold, layers.serving)
+    layers = from_folder(spark, folder, reuse_gold=True)
+    return D.row_count_from_gold(layers.bronze, layers.gold)
 
 
 def silent_services(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,14 +122,14 @@ def latency_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def region_health(spark: SparkSession, folder: str) -> DataFrame:
     """Per service and region over the recent window, exact P95 over its events."""
-    layers = from_folder(spark, folder, reuse=True)
+    layers = from_folder(spark, folder, reuse_gold=True)
     return _recent_events(layers).transform(
         lambda df: H.health_by(df, ["service", "region"], "requests", "errors"))
 
 
 def true_recent_p95(spark: SparkSession, folder: str) -> DataFrame:
     """Exact P95 over all recent events next to the worst per-minute P95."""
-    layers = from_folder(spark, folder, reuse=True)
+    layers = from_folder(spark, folder, reuse_gold=True)
     exact = _recent_events(layers).groupBy("service").agg(
         F.count(F.lit(1)).alias("events"), S.p95().alias("p95_latency_ms"))
     per_minute = D.recent_health(layers.serving, layers.newest_event_ts()).select(
@@ -138,7 +139,7 @@ def true_recent_p95(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_recent_p95(spark: SparkSession, folder: str) -> DataFrame:
-    return A.approx_p95(_recent_events(from_folder(spark, folder, reuse=True)))
+    return A.approx_p95(_recent_events(from_folder(spark, folder, reuse_gold=True)))
 
 
 def approx_distinct_traces(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,8 +152,13 @@ def approx_top_error_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def _recent_events(layers) -> DataFrame:
     """Silver rows whose event minute lies in the five minutes before the newest event."""
+    since = shift_minutes(layers.newest_event_ts(), -D.RECENT_MINUTES)
+    return layers.events(lambda events: events.where(minute_bucket("event_ts") >= since))
+
+
+def _recent_errors(layers) -> DataFrame:
     as_of = layers.newest_event_ts()
-    return layers.silver.where(minute_bucket("event_ts") >= shift_minutes(as_of, -D.RECENT_MINUTES))
+    return layers.events(lambda events: I.recent_errors(events, as_of))
 
 
 # ---------------------------------------------------------------- trends
@@ -243,13 +249,16 @@ def incident_timeline(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incident_impact(spark: SparkSession, folder: str) -> DataFrame:
-    layers = from_folder(spark, folder, reuse=True)
-    return I.incident_impact(layers.silver, I.incident_windows(I.degraded_minutes(layers.gold)))
+    layers = from_folder(spark, folder, reuse_gold=True)
+    runs = I.incident_windows(I.degraded_minutes(layers.gold))
+    return I.incident_impact(layers.events(lambda events: I.within_incidents(events, runs)), runs)
 
 
 def incident_report(spark: SparkSession, folder: str) -> DataFrame:
-    layers = from_folder(spark, folder, reuse=True)
-    return I.incident_report(layers.silver, I.incident_windows(I.degraded_minutes(layers.gold)))
+    """What happened in each incident; only the incidents' own events are stored, as two branches read them."""
+    layers = from_folder(spark, folder, reuse_gold=True)
+    runs = I.incident_windows(I.degraded_minutes(layers.gold))
+    return I.incident_report(layers.events(lambda events: I.within_incidents(events, runs)).checkpoint(), runs)
 
 
 def incident_report_summary_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -280,13 +289,13 @@ def dependency_blast_radius(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recent_error_messages(spark: SparkSession, folder: str) -> DataFrame:
-    layers = from_folder(spark, folder, reuse=True)
-    return I.top_error_messages(I.recent_errors(layers.silver, layers.newest_event_ts()))
+    return I.top_error_messages(_recent_errors(from_folder(spark, folder, reuse_gold=True)))
 
 
 def root_cause_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    layers = from_folder(spark, folder, reuse=True)
-    return I.cause_candidates(I.recent_errors(layers.silver, layers.newest_event_ts())).select(
+    """Dependency and message pairs ranked by their share of recent errors, which two branches read."""
+    errors = _recent_errors(from_folder(spark, folder, reuse_gold=True)).checkpoint()
+    return I.cause_candidates(errors).select(
         "service", "dependency", "message", "errors", "status_500", "status_503", "p95_latency_ms", "share", "rank")
 
 

@@ -8,6 +8,7 @@ scan to the result and prunes and pushes down across the layers.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -34,9 +35,9 @@ class Layers:
     branch then scans the checkpoint instead of parsing and deduplicating
     the input again.
 
-    With `reuse_gold`, for jobs that need only Gold and the newest event time,
-    Gold is checkpointed instead, a row per service and minute, and Silver is
-    never stored.
+    With `reuse_gold`, for jobs that need Gold, the newest event time and at
+    most a few of the events, Gold is checkpointed instead, a row per service
+    and minute, and Silver is never stored.  `events` then gives the events.
     """
 
     records: DataFrame
@@ -59,14 +60,14 @@ class Layers:
 
     @cached_property
     def _timed_gold(self) -> DataFrame:
-        """Gold with each group's newest event time; every Silver row is in a group."""
-        latest = silver_ops.dedup_latest(self.typed, columns=silver_ops.HEALTH_COLUMNS)
-        return health.service_health(latest, newest="newest_event_ts").checkpoint(eager=True)
+        """Gold with each group's newest event and landing times; every Silver row is in a group."""
+        latest = silver_ops.dedup_latest(self.typed, columns=(*silver_ops.HEALTH_COLUMNS, "landed_at"))
+        return health.service_health(latest, newest=("event_ts", "landed_at")).checkpoint(eager=True)
 
     @cached_property
     def gold(self) -> DataFrame:
         if self.reuse_gold:
-            return self._timed_gold.drop("newest_event_ts")
+            return self._timed_gold.select(*GOLD_COLUMNS)
         if self.reuse:
             return health.service_health(self.silver)
         return health.service_health(silver_ops.dedup_latest(self.typed, columns=silver_ops.HEALTH_COLUMNS))
@@ -75,6 +76,15 @@ class Layers:
     def serving(self) -> DataFrame:
         return self.gold
 
+    def events(self, wanted: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The Silver rows that `wanted` keeps, found without deduplicating all others."""
+        return silver_ops.latest_among(self.typed, wanted)
+
+    @property
+    def silver_landings(self) -> DataFrame:
+        """`landed_at` of Silver's newest row per service and minute, from the checkpointed Gold."""
+        return self._timed_gold.select(F.col("newest_landed_at").alias("landed_at"))
+
     def newest_event_ts(self) -> Column:
         """The greatest non-NULL event time in Silver, as a scalar subquery."""
         if self.reuse_gold:
@@ -113,6 +123,9 @@ class StoredLayers:
     def silver(self) -> DataFrame:
         return self.store.read("silver").select(*SILVER_COLUMNS)
 
+    def events(self, wanted: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return wanted(self.silver)
+
     @property
     def gold(self) -> DataFrame:
         return self.store.read("gold").select(*GOLD_COLUMNS)
