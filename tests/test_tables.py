@@ -60,7 +60,8 @@ def test_backfill_replaces_exactly_the_range(spark, scratch):
     outside = spark.createDataFrame(
         [("ghost", at("12:03:00"), 9, 9, 1.0, 1.0, "2024-01-01-12")], build.GOLD_STORED)
     store.replace_partitions("gold", store.read("gold").unionByName(stale).unionByName(outside).checkpoint(),
-                             build.PARTITION, ["2024-01-01-12"], build.GOLD_STORED)
+                             build.PARTITION, ["2024-01-01-12"])
+    store.publish_serving(build.read_gold(store))
     got = build.backfill_gold(store, at("12:00:00"), at("12:02:00"))
     expected = Layers(records(spark, golden_rows())).gold.where(F.col("minute_bucket") < at("12:02:00"))
     assert rows_of(got) == rows_of(expected)

@@ -2,7 +2,7 @@
 backfill a range of Gold, and quarantine rejected deliveries.
 
 Silver and Gold are partitioned by event time (`time_part`: the UTC hour as
-text by default, or the minute; NULL times in the default partition), so a
+text by default, or the minute; events without a time on their own), so a
 late event or a backfill rewrites only the partitions it touches.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewatch import schemas
+from tidewatch.functions.timeutil import minute_bucket
 from tidewatch.operators import dashboard, health, incidents
 from tidewatch.operators import silver as silver_ops
 from tidewatch.plans.layers import StoredLayers
@@ -55,11 +56,11 @@ def load_bronze(store: TableStore, records: DataFrame) -> dict:
 
 
 def write_silver(store: TableStore, bronze: DataFrame) -> None:
-    store.overwrite("silver", _with_part(store, silver_ops.silver_events(bronze), "event_ts"), [PARTITION])
+    store.overwrite("silver", _with_part(store, silver_ops.silver_events(bronze), "event_ts"), PARTITION)
 
 
 def write_gold(store: TableStore, silver: DataFrame) -> None:
-    store.overwrite("gold", _with_part(store, health.service_health(silver), "minute_bucket"), [PARTITION])
+    store.overwrite("gold", _with_part(store, health.service_health(silver), "minute_bucket"), PARTITION)
 
 
 def read_silver(store: TableStore) -> DataFrame:
@@ -70,6 +71,10 @@ def read_gold(store: TableStore) -> DataFrame:
     return store.read("gold").select(*schemas.GOLD_COLUMNS)
 
 
+def read_serving(store: TableStore) -> DataFrame:
+    return store.read("serving").select(*schemas.GOLD_COLUMNS)
+
+
 def build_all(store: TableStore, records: DataFrame) -> DataFrame:
     """Bronze, Silver, Gold and Serving from all deliveries; returns Serving.
 
@@ -81,7 +86,7 @@ def build_all(store: TableStore, records: DataFrame) -> DataFrame:
     write_silver(store, store.read("bronze"))
     write_gold(store, read_silver(store))
     store.publish_serving(read_gold(store))
-    return store.read("serving")
+    return read_serving(store)
 
 
 def backfill_gold(store: TableStore, start, end) -> DataFrame:
@@ -89,19 +94,26 @@ def backfill_gold(store: TableStore, start, end) -> DataFrame:
 
     Minutes of the range that no longer have events lose their row; rows
     outside the range, including those in the same hour partitions, are kept.
-    Serving is republished afterwards.  Returns the new in-range rows.
+    Only events with a copy in the range are deduplicated, and only the
+    range's partitions are read and published again.  Returns the new in-range rows.
     """
-    in_range = (F.col("minute_bucket") >= _ntz(start)) & (F.col("minute_bucket") < _ntz(end))
-    fresh = health.service_health(silver_ops.silver_events(store.read("bronze"))).where(in_range)
-    stored = store.read("gold")
-    hours = [r[0] for r in stored.where(in_range).select(PARTITION).distinct().collect()]
-    hours += [r[0] for r in _with_part(store, fresh, "minute_bucket").select(PARTITION).distinct().collect()]
-    touched = sorted(set(hours), key=lambda h: (h is None, h))
-    kept = stored.where(F.col(PARTITION).isin([h for h in touched if h is not None]) & ~in_range)
-    merged = kept.unionByName(_with_part(store, fresh, "minute_bucket")).checkpoint()
-    store.replace_partitions("gold", merged, PARTITION, touched, GOLD_STORED)
-    store.publish_serving(read_gold(store))
-    return read_gold(store).where(in_range)
+    in_range = lambda minute: (minute >= _ntz(start)) & (minute < _ntz(end))
+    events = silver_ops.latest_among(silver_ops.typed_requests(store.read("bronze")),
+                                     lambda copies: copies.where(in_range(minute_bucket("event_ts"))))
+    touched = _parts_between(store, start, end)
+    kept = store.read("gold", touched).where(~in_range(F.col("minute_bucket")))
+    store.replace_partitions("gold", kept.unionByName(_with_part(store, health.service_health(events), "minute_bucket")),
+                             PARTITION, touched)
+    store.publish_serving(store.read("gold", touched), touched)
+    return store.read("gold", touched).select(*schemas.GOLD_COLUMNS).where(in_range(F.col("minute_bucket")))
+
+
+def _parts_between(store: TableStore, start: dt.datetime, end: dt.datetime) -> list[str]:
+    """Labels of the partitions that hold minutes from `start` to `end`."""
+    first = start.replace(second=0, microsecond=0)
+    minutes = store.spark.range(1).select(
+        F.explode(F.sequence(_ntz(first), _ntz(end), F.expr("INTERVAL 1 MINUTE"))).alias("minute"))
+    return [r[0] for r in minutes.select(store.time_part("minute")).distinct().collect()]
 
 
 # ---------------------------------------------------------------- jobs over an input folder
@@ -133,7 +145,7 @@ def serving_publish(spark: SparkSession, folder: str) -> DataFrame:
     store = TableStore.for_input(spark, folder)
     gold = health.service_health(silver_ops.silver_events(bronze_src.land(read_log_records(spark, folder))))
     store.publish_serving(gold)
-    return store.read("serving")
+    return read_serving(store)
 
 
 def medallion_batch_build(spark: SparkSession, folder: str) -> DataFrame:
