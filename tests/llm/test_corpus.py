@@ -37,11 +37,12 @@ def test_tokens_come_back_from_their_sequences(spark):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    texts = {1: "It's  a test.\n\n  Año 12345 — 你好 <|endoftext|>", 2: "", 3: None, 4: "word " * 300, 5: "  \t x" * 90, 6: "word"}
+    texts = {1: "It's  a test.\n\n  Año 12345 — 你好 <|endoftext|>", 2: "", 3: None, 4: "word " * 300, 5: "  \t x" * 90, 6: "word",
+             7: " " * 1_000_000 + "a<|endoftext|>", 8: "<|endoftext|><|endoftext|> x"}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     rows = packed(token_pieces(docs, path, capacity=64), capacity=64).collect()
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    assert packed(token_pieces(docs.limit(0), path)).collect() == []
     for doc, text in texts.items():
         pieces = sorted((r for r in rows if r.doc_id == doc), key=lambda r: r.piece)
         ids = np.frombuffer(b"".join(r.ids for r in pieces), "<u4").tolist()

@@ -81,15 +81,20 @@ def test_vectors_equal_brute_force(spark):
     base = rng.standard_normal((150, 24))
     near = base[:60] + rng.standard_normal((60, 24)) * 0.25
     rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([base, near, base[:5], base[:5] * 1e-3]).astype(np.float32))]
-    plain = np.array([v for _, v in rows], np.float64)
+    short = np.repeat(rng.standard_normal((20, 6)), 2, axis=0) + rng.standard_normal((40, 6)) * 0.1
+    rows += [(len(rows) + i, v.tolist()) for i, v in enumerate(short.astype(np.float32))]  # of another length
+    plain = np.zeros((len(rows), 30))
+    for i, v in rows:
+        plain[i, :24] = v if len(v) == 24 else 0
+        plain[i, 24:] = v if len(v) == 6 else 0
     plain /= np.linalg.norm(plain, axis=1)[:, None]
     links = (plain @ plain.T >= 0.9) & ~np.eye(len(plain), dtype=bool)
     want = smallest_reachable(range(len(rows)), list(zip(*np.nonzero(links))))
     odd = [(900, None), (901, [0.0] * 24), (902, [float("nan")] + [1.0] * 23), (903, [None] + [1.0] * 23),
            (904, [float("inf")] * 24), (905, [1.0]), (906, [])]
     got = {r.vec_id: r for r in near_duplicate_vectors(
-        spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>")).collect()}
-    assert links.sum() > 50
+        spark.createDataFrame([(*row, 7) for row in rows + odd], "vec_id long, embedding array<float>, size int")).collect()}
+    assert links.sum() > 50 and links[-40:].sum() >= 30
     for i in range(len(rows)):
         assert (got[i].n_links, got[i].component_id, got[i].kept) == (links[i].sum(), want[i], want[i] == i)
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i, _ in odd)
@@ -191,3 +196,7 @@ def test_edited_lines_are_removed_whole(spark):
 @pytest.mark.parametrize("search", [near_duplicate_groups, without_repeated_lines, repeated_passages])
 def test_no_rows(spark, search):
     assert search(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_no_vectors(spark):
+    assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []

@@ -17,6 +17,7 @@ Tasks return link counts and a spanning set of links, never all pairs.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,7 @@ LEAST_COSINE = 0.9
 BLOCKS = 4
 TILE = 16384
 _CHUNK = 128
+_LINKS = "a long, b long, links long"
 _SLACK = 1e-4  # of single precision, for the search in blocks only
 
 
@@ -59,23 +61,24 @@ def near_duplicate_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding
 
     `n_links` counts the other rows with a cosine of at least `least_cosine`,
     `component_id` is the smallest id reachable over such links, and a row is
-    kept if that is its own.  A vector that is null, zero, holds nulls or
-    non-finite numbers, or isn't of the commonest length links with nothing.
+    kept if that is its own.  A vector that is null, zero, or holds nulls or
+    non-finite numbers links with nothing.  Only vectors of one length can
+    link, so each length that occurs is searched by itself.
     """
     rows = vectors.select(F.col(vec_id).alias("vec_id"), F.col(embedding).alias("embedding"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
     usable = rows.where(finite & F.exists("embedding", lambda x: x != 0))
-    common = usable.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if common is None:
+    distinct = stored(usable.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"))
+                      .withColumn("size", F.size("embedding")), "vectors")
+    searches = []
+    for (size,) in distinct.select("size").distinct().orderBy("size").collect():
+        spaces = Subspaces(size, least_cosine)
+        searches.append(_tile_pairs(distinct.where(F.col("size") == size), spaces)
+                        .groupBy("block", "cell", "tile", "next_cell", "next_tile").applyInPandas(_links_within(spaces), _LINKS))
+    if not searches:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                            F.lit(True).alias("kept"))
-    spaces = Subspaces(common["size"], least_cosine)
-    usable = usable.where(F.size("embedding") == spaces.size)
-    distinct = stored(usable.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")),
-                      "vectors")
-
-    found = stored(_tile_pairs(distinct, spaces).groupBy("block", "cell", "tile", "next_cell", "next_tile").applyInPandas(
-        _links_within(spaces), "a long, b long, links long"), "vector-links")
+    found = stored(reduce(DataFrame.union, searches), "vector-links")
     groups = connected_components(found.where("b is not null"))
     counts = found.where("b is null").groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
     labels = (distinct.join(counts, "id", "left").join(groups.withColumnRenamed("node", "id"), "id", "left")

@@ -12,7 +12,8 @@ into new groups and packed again, until one group holds them all.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -20,6 +21,7 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tidewatch.llm.stored import stored
 
@@ -32,23 +34,38 @@ MOST_ROUNDS = 5
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: The split above backtracks over white space, too deeply for tiktoken in runs of some hundred thousand.
+LONG_GAP = re.compile(r"\s{10000}")
+
+
 @lru_cache(maxsize=2)
 def byte_level_encoding(tokenizer_json: str) -> tiktoken.Encoding:
     """The encoding that a byte-level BPE `tokenizer.json` describes.
 
     In such a file each byte of a token is written as one printable character:
     printable Latin-1 bytes as themselves, the others as U+0100 and up.
-    Special tokens' strings in a text are ordinary text.
     """
     with open(tokenizer_json, encoding="utf-8") as file:
         content = json.load(file)
-    special = {token["content"] for token in content.get("added_tokens", [])}
+    special = {token["content"]: token["id"] for token in content.get("added_tokens", [])}
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = (b for b in range(256) if b not in printable)
     byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
     ranks = {bytes(map(byte_of.__getitem__, token)): rank for token, rank in content["model"]["vocab"].items()
              if token not in special}
-    return tiktoken.Encoding(tokenizer_json, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(tokenizer_json, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+
+def text_encoder(tokenizer_json: str) -> Callable[[str], list[int]]:
+    """The ids of a text as the tokenizers library gives them; a special token's string is that token.
+
+    tiktoken merges in a fifth of the time and takes all texts but those with
+    very long runs of white space, which the tokenizers library encodes.
+    """
+    fast = byte_level_encoding(tokenizer_json)
+    thorough = lru_cache(maxsize=1)(lambda: Tokenizer.from_file(tokenizer_json))
+    return lambda text: (thorough().encode(text, add_special_tokens=False).ids if LONG_GAP.search(text)
+                         else fast.encode(text, allowed_special="all"))
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, doc_id: str = "doc_id", text: str = "text",
@@ -60,12 +77,12 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, doc_id: str = "doc_id", t
     long document but the first fill a sequence.
     """
     def cut(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = byte_level_encoding(tokenizer_json)
+        encode = text_encoder(tokenizer_json)
         for batch in batches:
             for at in range(0, len(batch), 512):
                 rows = []
                 for key, words in batch.iloc[at:at + 512].itertuples(index=False):
-                    ids = np.array([*encoding.encode_ordinary(words or ""), SEPARATOR], "<u4")
+                    ids = np.array([*encode(words or ""), SEPARATOR], "<u4")
                     first = (len(ids) - 1) % capacity + 1
                     starts = [0, *range(first, len(ids), capacity)]
                     rows += [(key, piece, start, end - start, ids[start:end].tobytes())
