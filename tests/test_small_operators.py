@@ -12,8 +12,10 @@ from fixtures import at, golden_rows, records
 from tidewatch.operators import dashboard as D
 from tidewatch.operators import health as H
 from tidewatch.operators import silver as S
+from tidewatch.functions.timeutil import floor_to
 from tidewatch.plans.layers import Layers
 from tidewatch.sources import bronze as B
+from tidewatch.sources.channel import read_log_records
 from tidewatch.sources import tables as TB
 
 
@@ -67,3 +69,13 @@ def test_latest_among_equals_filtering_all_of_silver(spark):
         wanted = lambda events: events.where((F.col("event_ts") >= F.lit(at(start)).cast("timestamp_ntz"))
                                              & (F.col("event_ts") < F.lit(at("12:02:30")).cast("timestamp_ntz") + F.expr("INTERVAL 1 SECOND")))
         assert rows_of(S.latest_among(typed, wanted)) == rows_of(wanted(S.dedup_latest(typed)))
+
+
+def test_latency_counts_give_the_percentiles_of_any_span(spark, sf_small):
+    silver = Layers(read_log_records(spark, sf_small)).silver.checkpoint()
+    counts = H.latency_counts(silver).checkpoint()
+    hours = H.health_from_counts(counts.withColumn("hour_bucket", floor_to("hour", "minute_bucket")), ["service", "hour_bucket"])
+    by_hour = H.hourly_health(silver)
+    assert rows_of(hours.toDF(*by_hour.columns)) == rows_of(by_hour)
+    days = H.health_from_counts(counts.withColumn("day", F.to_date("minute_bucket")), ["service", "day"], (50, 95, 99))
+    assert rows_of(days) == rows_of(H.daily_summary(silver).drop("endpoints", "regions"))

@@ -28,13 +28,15 @@ def div0(numerator: Column | str, denominator: Column | str) -> Column:
     return F.when(den == 0, F.lit(0.0)).otherwise(num.cast("double") / den.cast("double"))
 
 
-def exact_percentile(col: Column | str, p: float) -> Column:
+def exact_percentile(col: Column | str, p: float, times: Column | str | None = None) -> Column:
     """Exact percentile interpolated at position p*(n-1) over non-NULL values.
 
+    `times` says how often a row's value counts, by default once.
+
     Spark keeps one count per distinct value per group, and whole-number
     latencies keep that map small, so partial aggregation stays cheap.
     """
-    return F.percentile(_col(col), F.lit(p))
+    return F.percentile(_col(col), F.lit(p), *([] if times is None else [_col(times)]))
 
 
 def p95(col: Column | str = "latency_ms") -> Column:

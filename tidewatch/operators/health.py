@@ -72,6 +72,23 @@ def daily_summary(silver: DataFrame) -> DataFrame:
     )
 
 
+def latency_counts(silver: DataFrame) -> DataFrame:
+    """Requests and errors per service, minute and latency: all that exact percentiles of any span need."""
+    return (silver.groupBy("service", minute_bucket("event_ts").alias("minute_bucket"), "latency_ms")
+            .agg(F.count(F.lit(1)).alias("requests"), S.error_count().alias("errors")))
+
+
+def health_from_counts(counts: DataFrame, keys: Sequence[str], percentiles: Sequence[int] = (95,)) -> DataFrame:
+    """requests, errors, error rate and exact latency percentiles per group, from `latency_counts` rows alone."""
+    return (
+        counts.groupBy(*keys)
+        .agg(F.sum("requests").alias("requests"), F.sum("errors").alias("errors"),
+             *[S.exact_percentile("latency_ms", p / 100, "requests").alias(f"p{p}_latency_ms") for p in percentiles])
+        .select(*keys, "requests", "errors", S.div0("errors", "requests").alias("error_rate"),
+                *[f"p{p}_latency_ms" for p in percentiles])
+    )
+
+
 def status_code_breakdown(silver: DataFrame) -> DataFrame:
     """How each service's requests split across status codes."""
     per_code = silver.groupBy("service", "status_code").agg(F.count(F.lit(1)).alias("events"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions import payload as P
@@ -65,6 +65,19 @@ def dedup_latest(events: DataFrame, key: str = "event_id", columns: Sequence[str
         .select(*columns)
 
 
+def latest_before_and_after(events: DataFrame, early: Column, columns: Sequence[str] = SILVER_COLUMNS) -> DataFrame:
+    """The winners among the `early` copies and those among all, from one pass over the events.
+
+    `version` is `before` for the first and `after` for the second.
+    """
+    order = ["landed_at"] + [c for c in columns if c not in ("event_id", "landed_at")]
+    copy = F.struct(*order)
+    winners = events.groupBy("event_id").agg(F.max(F.when(early, copy)).alias("before"), F.max(copy).alias("after"))
+    versions = F.array(*[F.struct(F.lit(v).alias("version"), F.col(v).alias("row")) for v in ("before", "after")])
+    return (winners.select("event_id", F.explode(versions).alias("_v")).where("_v.row is not null")
+            .select("_v.version", "event_id", *[F.col("_v.row")[c].alias(c) for c in order]).select("version", *columns))
+
+
 def latest_among(copies: DataFrame, wanted: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The Silver rows that `wanted` keeps, without deduplicating the others.
 

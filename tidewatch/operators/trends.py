@@ -75,25 +75,20 @@ def gap_filled(gold: DataFrame, minutes: int = 60) -> DataFrame:
                     F.col("request_count").isNull().alias("filled")))
 
 
-def changed_buckets(before: DataFrame, after: DataFrame) -> DataFrame:
+def changed_buckets(versions: DataFrame) -> DataFrame:
     """Gold keys whose row differs between two versions: added, removed or changed.
 
-    The outer join matches keys null-safely, so NULL services and buckets compare equal.
+    `versions` holds the Gold rows of both, with `version` either `before` or
+    `after`.  Grouping brings a key's two rows together, NULL keys included.
     """
-    b = before.select(*[F.col(c).alias(f"b_{c}") for c in GOLD_COLUMNS])
-    a = after.select(*[F.col(c).alias(f"a_{c}") for c in GOLD_COLUMNS])
-    on = F.col("b_service").eqNullSafe(F.col("a_service")) & F.col("b_minute_bucket").eqNullSafe(F.col("a_minute_bucket"))
-    joined = b.withColumn("_b", F.lit(True)).join(a.withColumn("_a", F.lit(True)), on, "full")
-    same = F.lit(True)
-    for c in GOLD_COLUMNS:
-        same = same & F.col(f"b_{c}").eqNullSafe(F.col(f"a_{c}"))
-    change = (F.when(F.col("_b").isNull(), F.lit("added")).when(F.col("_a").isNull(), F.lit("removed"))
+    row = F.struct(*GOLD_COLUMNS[2:])
+    keyed = versions.groupBy("service", "minute_bucket").agg(
+        *[F.max(F.when(F.col("version") == v, row)).alias(v) for v in ("before", "after")])
+    change = (F.when(F.col("before").isNull(), F.lit("added")).when(F.col("after").isNull(), F.lit("removed"))
               .otherwise(F.lit("changed")))
-    return (joined.where(~(F.col("_a").isNotNull() & F.col("_b").isNotNull() & same))
-            .select(F.coalesce("a_service", "b_service").alias("service"),
-                    F.coalesce("a_minute_bucket", "b_minute_bucket").alias("minute_bucket"),
-                    change.alias("change"), F.col("b_request_count").alias("request_count_before"),
-                    F.col("a_request_count").alias("request_count_after")))
+    return keyed.where(~F.col("before").eqNullSafe(F.col("after"))).select(
+        "service", "minute_bucket", change.alias("change"), F.col("before.request_count").alias("request_count_before"),
+        F.col("after.request_count").alias("request_count_after"))
 
 
 # Exact selection narrows the value range by this many bits per pass.

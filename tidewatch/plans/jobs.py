@@ -25,7 +25,8 @@ from tidewatch.operators import incidents as I
 from tidewatch.operators import semantic as SEM
 from tidewatch.operators import slo as SLO
 from tidewatch.operators import trends as TR
-from tidewatch.plans.layers import Layers, from_folder
+from tidewatch.operators.silver import HEALTH_COLUMNS, latest_before_and_after
+from tidewatch.plans.layers import from_folder
 from tidewatch.schemas import GOLD_COLUMNS, SILVER_COLUMNS
 from tidewatch.sources import bronze as bronze_src
 from tidewatch.sources.channel import read_channel_status, read_log_records, read_service_catalog
@@ -179,8 +180,9 @@ def late_data_changed_buckets(spark: SparkSession, folder: str) -> DataFrame:
     """Gold before and after the deliveries that landed after the median landing time."""
     layers = from_folder(spark, folder)
     cutoff = TR.lower_median(layers.records, "landed_at")
-    early = Layers(layers.records.where(F.col("landed_at") <= cutoff))
-    return TR.changed_buckets(early.gold, layers.gold)
+    events = latest_before_and_after(layers.typed, F.col("landed_at") <= cutoff, HEALTH_COLUMNS)
+    return TR.changed_buckets(H.health_by(events.withColumn("minute_bucket", minute_bucket("event_ts")),
+                                          ["version", "service", "minute_bucket"]))
 
 
 def latency_baseline_anomalies(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,6 +72,15 @@ GOLD = T.StructType([
 ])
 GOLD_COLUMNS = tuple(f.name for f in GOLD.fields)
 
+# How often each latency occurred, per service and minute.
+LATENCY_COUNTS = T.StructType([
+    T.StructField("service", T.StringType()),
+    T.StructField("minute_bucket", T.TimestampNTZType()),
+    T.StructField("latency_ms", T.LongType()),
+    T.StructField("requests", T.LongType()),
+    T.StructField("errors", T.LongType()),
+])
+
 # Runs of consecutive degraded minutes per service.
 INCIDENTS = T.StructType([
     T.StructField("service", T.StringType()),

@@ -47,6 +47,7 @@ DESCRIPTIONS = {
     "silver": "Typed request events, heartbeats dropped, latest landed copy of each event id.",
     "gold": "Per service and event-time minute: requests, errors, error rate and exact P95 latency.",
     "serving": "Copy of Gold laid out by service and minute for dashboard and metric reads.",
+    "latency_counts": "Requests and errors per service, minute and latency, for exact percentiles over any span.",
     "rejected": "Channel deliveries that could not be landed, with the reason.",
     "incidents": "Runs of consecutive degraded minutes per service.",
 }
