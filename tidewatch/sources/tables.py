@@ -132,6 +132,11 @@ class TableStore:
         return (self.spark.read.schema(schema).option("basePath", self.path(name))
                 .parquet(*[f"{self.path(name)}/{folder}" for folder in wanted]).select(*schema.names))
 
+    def parts(self, name: str) -> list[str]:
+        """Labels of the partitions that a partitioned layer has now."""
+        current = self._current(name)
+        return list(current["folders"]) if current else []
+
     def read_or_empty(self, name: str, schema: T.StructType, parts: Iterable[str] | None = None) -> DataFrame:
         if self._current(name) is not None:
             return self.read(name, parts)
