@@ -10,6 +10,11 @@ def _at(spark: SparkSession, path: str):
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, target = _at(spark, path)
+    return fs.exists(target)
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names in a folder; none if there is no such folder.  Names that begin with `_` or `.` are left out."""
     fs, target = _at(spark, folder)

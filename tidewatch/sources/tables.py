@@ -27,7 +27,6 @@ import os
 import uuid
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,14 +60,6 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.format("parquet").load(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 class TableStore:
     """The layer tables of one input, under one root folder."""
 
@@ -140,7 +131,7 @@ class TableStore:
     def read_or_empty(self, name: str, schema: T.StructType, parts: Iterable[str] | None = None) -> DataFrame:
         if self._current(name) is not None:
             return self.read(name, parts)
-        if exists(self.spark, self.path(name)):
+        if files.exists(self.spark, self.path(name)):
             return self.spark.read.schema(schema).parquet(self.path(name))
         return self.spark.createDataFrame([], schema)
 
