@@ -6,6 +6,8 @@ All conversations, texts and vectors below are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import math
+import os
 import random
 import re
 from collections import defaultdict
@@ -13,7 +15,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from tidewatch.llm import topk, tries
+from tidewatch.llm import queries, topk, tries
 from tidewatch.llm.phrases import collocations
 from tidewatch.llm.topk import highest_inner_products
 from tidewatch.llm.tries import conversation_trie, find_close
@@ -145,3 +147,23 @@ def test_fewer_rows_than_asked_for_are_all_returned(spark):
     got = sorted(tuple(r) for r in highest_inner_products(frame, asked).collect())
     assert got == [(1, 1, 2, 11), (1, 2, 3, -5), (2, 1, 1, 11), (2, 2, 3, -15), (3, 1, 1, -5), (3, 2, 2, -15)]
     assert highest_inner_products(frame.limit(0), asked).collect() == []
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_phrases_of_all_documents(spark, data_root, name):
+    folder = os.path.join(data_root, name)
+    docs = queries.read(spark, folder, "documents").select("lang", "text").collect()
+    got = {tuple(r) for r in queries.document_phrases(spark, folder).collect()}
+    assert got == _plain_collocations(docs, 10, 2000) and got
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_nearest_of_all_embeddings(spark, data_root, name):
+    folder = os.path.join(data_root, name)
+    vectors = {r.vec_id: [math.floor(1024 * x) for x in r.embedding] for r in queries.read(spark, folder, "embeddings").collect()
+               if r.embedding is not None and all(x is not None and math.isfinite(x) for x in r.embedding)}
+    want = set()
+    for query in (q for q in vectors if q % 100 == 0):
+        scored = sorted((-sum(a * b for a, b in zip(vectors[query], v)), i) for i, v in vectors.items() if i != query)
+        want |= {(query, rank, i, -score) for rank, (score, i) in enumerate(scored[:10], 1)}
+    assert {tuple(r) for r in queries.nearest_embeddings(spark, folder).collect()} == want
