@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from tidewatch import schemas
 from tidewatch.functions.timeutil import minute_bucket
-from tidewatch.operators import dashboard, health, incidents
+from tidewatch.operators import contract, dashboard, health, incidents
 from tidewatch.operators import silver as silver_ops
 from tidewatch.plans.layers import StoredLayers
 from tidewatch.sources import bronze as bronze_src
@@ -75,6 +75,22 @@ def read_serving(store: TableStore) -> DataFrame:
     return store.read("serving").select(*schemas.GOLD_COLUMNS)
 
 
+def enforce_event_schema(store: TableStore) -> DataFrame:
+    """Part stored Bronze into `conforming` events and `mismatched` ones, which are returned with what is wrong.
+
+    One write makes both, so every Bronze row is in exactly one of them.
+    """
+    checked = contract.with_mismatches(store.read("bronze"))
+    outcome = F.when(F.size("mismatches") > 0, F.lit("mismatched")).otherwise(F.lit("conforming"))
+    store.overwrite("checked_events", checked.withColumn("outcome", outcome), "outcome")
+    return read_checked(store, "mismatched")
+
+
+def read_checked(store: TableStore, outcome: str) -> DataFrame:
+    """The `conforming` or the `mismatched` events, each stored apart from the others."""
+    return store.read("checked_events", [outcome]).drop("outcome")
+
+
 def build_all(store: TableStore, records: DataFrame) -> DataFrame:
     """Bronze, Silver, Gold and Serving from all deliveries; returns Serving.
 
@@ -125,6 +141,13 @@ def bronze_batch_load(spark: SparkSession, folder: str) -> DataFrame:
     return store.read("bronze")
 
 
+def schema_contract_enforcement(spark: SparkSession, folder: str) -> DataFrame:
+    """Land every delivery, then set aside the events that don't keep to the declared schema."""
+    store = TableStore.for_input(spark, folder, fresh=True)
+    load_bronze(store, read_log_records(spark, folder))
+    return enforce_event_schema(store)
+
+
 def silver_build(spark: SparkSession, folder: str) -> DataFrame:
     """Materialize Silver from the deliveries and return the stored table."""
     store = TableStore.for_input(spark, folder)

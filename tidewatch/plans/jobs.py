@@ -22,6 +22,7 @@ from tidewatch.operators import audit as AU
 from tidewatch.operators import dashboard as D
 from tidewatch.operators import health as H
 from tidewatch.operators import incidents as I
+from tidewatch.operators import outages as O
 from tidewatch.operators import semantic as SEM
 from tidewatch.operators import slo as SLO
 from tidewatch.operators import trends as TR
@@ -286,6 +287,14 @@ def concurrent_incidents(spark: SparkSession, folder: str) -> DataFrame:
     return I.concurrent_incidents(incident_windows(spark, folder))
 
 
+def outage_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents that failed together on a shared dependency, as one outage each."""
+    layers = from_folder(spark, folder, reuse_gold=True)
+    runs = I.incident_windows(I.degraded_minutes(layers.gold)).checkpoint()
+    events = layers.events(lambda events: I.within_incidents(events, runs)).checkpoint()
+    return O.outage_groups(events, runs, I.incident_impact(events, runs))
+
+
 def dependency_blast_radius(spark: SparkSession, folder: str) -> DataFrame:
     return I.dependency_blast_radius(from_folder(spark, folder).silver)
 

@@ -20,7 +20,12 @@ def available() -> list[str]:
                   if p.name.endswith(".sql") and p.name != "layers.sql")
 
 
+def over_layers(select: str) -> str:
+    """A SELECT that may read the layers by name, as a full statement."""
+    layers = "\n".join(line for line in _read("layers").splitlines() if not line.startswith("--"))
+    return f"WITH {layers}\n{select}"
+
+
 def statement(name: str) -> str:
     """The full statement for one query: the layer CTEs followed by its SELECT."""
-    layers = "\n".join(line for line in _read("layers").splitlines() if not line.startswith("--"))
-    return f"WITH {layers}\n{_read(name)}"
+    return over_layers(_read(name))

@@ -62,6 +62,14 @@ SILVER = T.StructType([
 ])
 SILVER_COLUMNS = tuple(f.name for f in SILVER.fields)
 
+# Changes made to events at their source, as its feed sends them.
+EVENT_CHANGES = T.StructType([
+    T.StructField("change_seq", T.LongType()),
+    T.StructField("op", T.StringType()),
+    T.StructField("committed_at", T.TimestampNTZType()),
+    *SILVER.fields[:-1],
+])
+
 GOLD = T.StructType([
     T.StructField("service", T.StringType()),
     T.StructField("minute_bucket", T.TimestampNTZType()),

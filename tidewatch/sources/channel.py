@@ -53,3 +53,11 @@ def stream_log_records(spark: SparkSession, folder: str, max_files_per_trigger:
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
+
+
+def stream_event_changes(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Changes made at the events' source, as a stream of Parquet files dropped into a folder."""
+    reader = spark.readStream.schema(schemas.EVENT_CHANGES)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)

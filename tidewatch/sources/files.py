@@ -24,6 +24,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if name[0] not in "_.")
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes of a file, or of all files in a folder."""
+    fs, target = _at(spark, path)
+    return fs.getContentSummary(target).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, target = _at(spark, path)
     stream = fs.open(target)

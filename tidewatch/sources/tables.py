@@ -6,7 +6,7 @@ subfolder per input so layers built from different inputs never mix.  Each
 layer is an external Parquet table registered in the session catalog with a
 description.
 
-* Bronze is append-only.
+* Bronze is append-only; the stream keeps it in few large pieces (see `streaming.batchlog`).
 * Every other table is replaced in copies.  A write goes to a new folder, and
   one small file then names the folders that make up the table.  Readers see
   the table before or after a write, never part of one, and a write that stops
@@ -128,6 +128,10 @@ class TableStore:
         current = self._current(name)
         return list(current["folders"]) if current else []
 
+    def part_bytes(self, name: str, part: str) -> int:
+        """Stored size of one partition that a partitioned layer has now."""
+        return files.size(self.spark, f"{self.path(name)}/{self._current(name)['folders'][part]}")
+
     def read_or_empty(self, name: str, schema: T.StructType, parts: Iterable[str] | None = None) -> DataFrame:
         if self._current(name) is not None:
             return self.read(name, parts)
@@ -138,6 +142,9 @@ class TableStore:
     # ------------------------------------------------------------ writes
 
     def append(self, name: str, df: DataFrame) -> None:
+        """Add rows to a layer that batch loads keep; one that a stream keeps takes rows from it alone."""
+        if self._current(name) is not None:
+            raise ValueError(f"{self.path(name)} is kept by a stream")
         df.write.mode("append").parquet(self.path(name))
         self._register(name, self.path(name))
 
