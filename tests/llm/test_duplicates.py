@@ -12,7 +12,7 @@ from tidewatch.llm.components import connected_components
 from tidewatch.llm.embeddings import near_duplicate_vectors
 from tidewatch.llm.lines import without_repeated_lines
 from tidewatch.llm.passages import repeated_passages
-from tidewatch.llm.simhash import near_duplicate_groups, search_keys, simhash
+from tidewatch.llm.simhash import near_duplicate_groups, near_pairs, search_keys, simhash
 
 DOCS = "doc_id long, text string, lang string, source string"
 
@@ -56,6 +56,11 @@ def test_fingerprints_within_three_bits_share_a_key():
         assert {row for row, _ in kept & probes} == set(range(len(prints)))
 
 
+def test_search_keys_are_never_broadcast(spark):
+    pairs = near_pairs(spark.range(1000).selectExpr("xxhash64(id) as simhash"), "simhash")
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_simhash_groups_equal_brute_force(spark):
     rng = random.Random(3)
     rows = []

@@ -95,11 +95,15 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
 
 def near_pairs(prints: DataFrame, column: str) -> DataFrame:
-    """Pairs (a, b), a < b, of distinct fingerprints in `column` that differ in at most MAX_BITS bits."""
+    """Pairs (a, b), a < b, of distinct fingerprints in `column` that differ in at most MAX_BITS bits.
+
+    A fingerprint has about 90 keys, which Spark's size estimates don't know
+    of: left alone, it broadcasts the keys of any table of a few MB.
+    """
     prints = prints.select(column)
     kept = prints.mapInArrow(_keys(False), "key long, print long").withColumnRenamed("print", "a")
     probes = prints.mapInArrow(_keys(True), "key long, print long").withColumnRenamed("print", "b")
-    return (kept.join(probes, (kept["key"] == probes["key"]) & (F.col("a") < F.col("b"))
+    return (kept.hint("merge").join(probes, (kept["key"] == probes["key"]) & (F.col("a") < F.col("b"))
                       & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS))
             .select("a", "b").distinct())
 
