@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tidewatch.llm import components
 from tidewatch.llm.components import connected_components
 from tidewatch.llm.embeddings import near_duplicate_vectors
 from tidewatch.llm.lines import without_repeated_lines
@@ -61,6 +62,13 @@ def test_search_keys_are_never_broadcast(spark):
     assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
 
 
+def test_near_duplicate_groups_broadcast_no_table(spark):
+    docs = spark.range(100).selectExpr("id as doc_id", "concat_ws(' ', id div 2, 'a', 'b', 'c') as text")
+    links = spark.range(1, 100).selectExpr("id as big", "id - 1 as small")
+    for found in (near_duplicate_groups(docs), components._to_smallest_around(links), components._to_smallest_below(links)):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_simhash_groups_equal_brute_force(spark):
     rng = random.Random(3)
     rows = []

@@ -5,6 +5,9 @@ component to a star around its smallest node: first each node's larger
 neighbours are linked to its smallest neighbour, then each node's smaller
 neighbours are.  No task holds a whole neighbourhood, so a node linked to a
 third of all others costs one pre-aggregated row per input partition.
+
+The joins are merge joins.  Spark would broadcast a table of a few MB in every
+round, and the driver holds each until the rounds' plans are collected.
 """
 
 from __future__ import annotations
@@ -42,14 +45,14 @@ def _to_smallest_around(links: DataFrame) -> DataFrame:
     both = links.select(F.col("small").alias("hub"), F.col("small").alias("low")).union(
         links.select(F.col("big").alias("hub"), F.col("small").alias("low")))
     lowest = both.groupBy("hub").agg(F.min("low").alias("low"))
-    return (links.join(lowest, links["small"] == lowest["hub"])
+    return (links.hint("merge").join(lowest, links["small"] == lowest["hub"])
             .select("big", F.col("low").alias("small")).distinct())
 
 
 def _to_smallest_below(links: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of these."""
     lowest = links.groupBy("big").agg(F.min("small").alias("low"))
-    rest = (links.join(lowest, "big").where(F.col("small") != F.col("low"))
+    rest = (links.hint("merge").join(lowest, "big").where(F.col("small") != F.col("low"))
             .select(F.col("small").alias("big"), F.col("low").alias("small")))
     return rest.union(lowest.select("big", F.col("low").alias("small"))).distinct()
 

@@ -87,11 +87,11 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
                                      shingle_words=shingle_words).select("doc_id", "simhash"), "simhash")
     distinct = prints.groupBy("simhash").agg(F.min("doc_id").alias("first_id"))
     groups = connected_components(near_pairs(distinct, "simhash"))
-    named = (distinct.join(groups.withColumnRenamed("node", "simhash"), "simhash", "left")
+    named = (distinct.hint("merge").join(groups.withColumnRenamed("node", "simhash"), "simhash", "left")
              .select("simhash", "first_id", F.coalesce("component", "simhash").alias("component")))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    labels = named.join(smallest, "component").select("simhash", "component_id")
-    return prints.join(labels, "simhash").select("doc_id", "simhash", "component_id")
+    labels = named.hint("merge").join(smallest, "component").select("simhash", "component_id")
+    return prints.hint("merge").join(labels, "simhash").select("doc_id", "simhash", "component_id")
 
 
 def near_pairs(prints: DataFrame, column: str) -> DataFrame:
