@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewatch.plans import build, jobs
-from tidewatch.sources.channel import read_log_records
+from tidewatch.sources.channel import read_log_records, spread
 from tidewatch.sources.tables import TableStore
 
 
@@ -30,6 +30,11 @@ def test_offset_audits_read_only_their_columns(spark, sf_small):
     assert "raw_payload" not in plan
 
 
+def test_deliveries_are_dealt_over_tasks_without_a_sort(spark, sf_small):
+    plan = _plan(spread(spark.read.parquet(os.path.join(sf_small, "log_records.parquet")).coalesce(1)))
+    assert "hashpartitioning" in plan and "RoundRobin" not in plan
+
+
 def test_dedup_is_reduced_before_the_shuffle(spark, sf_small):
     plan = _plan(jobs.silver_layer(spark, sf_small))
     assert "partial_max" in plan
