@@ -1,4 +1,4 @@
-"""Payloads are parsed once, and still only whole JSON values land."""
+"""Payloads are parsed once, whole JSON values alone land, and events stay where they are when few keys are looked up."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from fixtures import raw, records
 from tidewatch.functions import payload as P
+from tidewatch.operators import incidents as I
+from tidewatch.plans.layers import Layers
 from tidewatch.sources import bronze as B
 from tidewatch.streaming import medallion
 
@@ -31,3 +33,18 @@ def test_the_stream_hands_its_parsed_payloads_to_the_batch(spark, monkeypatch, t
     medallion.run_to_end(medallion.start_medallion(deliveries, store))
     assert store.read("silver").count() == 1
     assert len(calls) == 1
+
+
+def test_events_are_not_shuffled_to_find_those_within_incidents(spark):
+    failing = [raw('{"event_id": "%d", "service": "cart", "level": "ERROR", "status_code": 500, '
+                   '"event_ts": "2026-03-02T08:00:0%dZ"}' % (i, i), offset=i) for i in range(3)]
+    typed = Layers(records(spark, failing)).typed
+    runs = I.incident_windows(I.degraded_minutes(Layers(records(spark, failing)).gold))
+    found = I.within_incidents(typed, I.covered_minutes(runs))
+    assert found.count() == 3
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidewatch.functions import stats as S
 from tidewatch.functions.timeutil import minute_bucket, shift_minutes
 from tidewatch.operators.ranking import rank_within
+from tidewatch.operators.silver import broadcast_if_few
 
 MIN_ERROR_RATE = 0.5
 MIN_P95_MS = 1000.0
@@ -100,13 +101,18 @@ def incident_impact(silver: DataFrame, incidents: DataFrame) -> DataFrame:
     )
 
 
-def within_incidents(events: DataFrame, incidents: DataFrame) -> DataFrame:
-    """The events of a service inside one of its incidents, as they are."""
-    covered = incident_minutes(incidents).select(F.col("service").alias("_service"), F.col("minute_bucket").alias("_minute"))
-    return events.join(covered, (F.col("service") == F.col("_service")) & (minute_bucket("event_ts") == F.col("_minute")),
+def within_incidents(events: DataFrame, minutes: DataFrame) -> DataFrame:
+    """The events of a service inside one of its incidents, as they are; `minutes` come from `covered_minutes`."""
+    return events.join(minutes, (F.col("service") == F.col("_service")) & (minute_bucket("event_ts") == F.col("_minute")),
                        "left_semi")
 
 
+def covered_minutes(incidents: DataFrame) -> DataFrame:
+    """The services and minutes that incidents cover, for `within_incidents`; unless they are many, no event is shuffled for them."""
+    return broadcast_if_few(incident_minutes(incidents).select(F.col("service").alias("_service"),
+                                                               F.col("minute_bucket").alias("_minute")))
+
+
 def recent_errors(silver: DataFrame, as_of: Column, minutes: int = 5) -> DataFrame:
     """Error rows whose event minute is at or after as_of minus `minutes`."""
     return silver.where(S.is_error() & (minute_bucket("event_ts") >= shift_minutes(as_of, -minutes)))
