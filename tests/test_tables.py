@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -119,3 +121,11 @@ def test_preview_shows_ten_different_silver_rows(spark, sf_small):
     shown = jobs.layer_preview(spark, sf_small).collect()
     assert len(set(shown)) == 10
     assert set(shown) <= set(jobs.silver_layer(spark, sf_small).collect())
+
+
+def test_copies_are_stored_small(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"), prefix="small_copies")
+    rows = spark.range(10).select("id", F.lit("a").alias("part"))
+    for folder in (store.overwrite("whole", rows), store.replace_partitions("parted", rows, "part", ["a"], False)):
+        for file in Path(folder).rglob("*.parquet"):
+            assert pq.ParquetFile(file).metadata.row_group(0).column(0).compression == "ZSTD"
