@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from compare import rows_of
@@ -129,3 +130,19 @@ def test_copies_are_stored_small(spark, tmp_path):
     for folder in (store.overwrite("whole", rows), store.replace_partitions("parted", rows, "part", ["a"], False)):
         for file in Path(folder).rglob("*.parquet"):
             assert pq.ParquetFile(file).metadata.row_group(0).column(0).compression == "ZSTD"
+
+
+def test_rows_written_as_they_lie_are_not_sorted_by_partition(spark, tmp_path, monkeypatch):
+    store = TableStore(spark, str(tmp_path / "store"), prefix="unsorted")
+    rows = spark.range(1000, numPartitions=1).select("id", (F.col("id") % 50).cast("string").alias("part"))
+    store.overwrite("parted", rows, "part")
+    plans, write = [], DataFrameWriter.parquet
+
+    def explained(writer, *args, **options):
+        plans.append(spark.sql(f"EXPLAIN INSERT INTO {store.table_name('parted')} SELECT id, cast(id AS string) FROM range(9)").first()[0])
+        return write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    store.replace_partitions("parted", rows.withColumn("id", -F.col("id")), "part", [str(i) for i in range(50)], False)
+    assert "WriteFiles" in plans[0] and "Sort" not in plans[0]
+    assert sorted(tuple(r) for r in store.read("parted").collect()) == sorted((-i, str(i % 50)) for i in range(1000))
