@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from fixtures import raw, records
 from tidewatch.functions import payload as P
 from tidewatch.operators import incidents as I
+from tidewatch.plans import jobs
 from tidewatch.plans.layers import Layers
 from tidewatch.sources import bronze as B
+from tidewatch.sources import channel
 from tidewatch.streaming import medallion
 
 
@@ -48,3 +50,19 @@ def test_events_are_not_shuffled_to_find_those_within_incidents(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_deliveries_are_read_once_for_gold_and_for_the_events_found_by_it(spark, monkeypatch):
+    deliveries = records(spark, [
+        raw('{"event_id": "%d", "service": "cart", "region": "r%d", "level": "ERROR", "status_code": 500, '
+            '"event_ts": "2026-03-02T08:%d0:00Z"}' % (i, i, i), offset=i) for i in range(3)])
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(channel, "read_log_records", lambda *_: deliveries.mapInArrow(counted, deliveries.schema))
+    assert [tuple(r) for r in jobs.region_health(spark, "").collect()] == [("cart", "r2", 1, 1, 1.0, None)]
+    assert seen.value == 3

@@ -20,7 +20,7 @@ from tidewatch.operators import health, silver as silver_ops
 from tidewatch.sources import bronze as bronze_src
 from tidewatch.schemas import GOLD_COLUMNS, SILVER_COLUMNS
 from tidewatch.sources import channel
-from tidewatch.sources.tables import TableStore
+from tidewatch.sources.tables import TableStore, stored_once
 
 LANDINGS = T.StructType([T.StructField("newest_landed_at", T.TimestampNTZType())])
 
@@ -38,11 +38,15 @@ class Layers:
     With `reuse_gold`, for jobs that need Gold, the newest event time and at
     most a few of the events, Gold is checkpointed instead, a row per service
     and minute, and Silver is never stored.  `events` then gives the events.
+    With `reuse_events` too, for jobs that call it, the typed events are stored
+    before they are deduplicated, so that payloads are parsed for Gold and for
+    the events at once.
     """
 
     records: DataFrame
     reuse: bool = False
     reuse_gold: bool = False
+    reuse_events: bool = False
 
     @cached_property
     def bronze(self) -> DataFrame:
@@ -51,7 +55,8 @@ class Layers:
     @cached_property
     def typed(self) -> DataFrame:
         """Typed, heartbeat-free Bronze rows: what deduplication competes over."""
-        return silver_ops.typed_requests(self.bronze)
+        typed = silver_ops.typed_requests(self.bronze)
+        return stored_once(typed, "typed") if self.reuse_events else typed
 
     @cached_property
     def silver(self) -> DataFrame:
@@ -96,8 +101,9 @@ class Layers:
         return self.records.agg(F.max("landed_at")).scalar()
 
 
-def from_folder(spark: SparkSession, folder: str, reuse: bool = False, reuse_gold: bool = False) -> Layers:
-    return Layers(channel.read_log_records(spark, folder), reuse, reuse_gold)
+def from_folder(spark: SparkSession, folder: str, reuse: bool = False, reuse_gold: bool = False,
+                reuse_events: bool = False) -> Layers:
+    return Layers(channel.read_log_records(spark, folder), reuse, reuse_gold, reuse_events)
 
 
 class StoredLayers:
