@@ -66,4 +66,5 @@ def test_deliveries_are_read_once_for_gold_and_for_the_events_found_by_it(spark,
     monkeypatch.setattr(channel, "read_log_records", lambda *_: deliveries.mapInArrow(counted, deliveries.schema))
     assert [tuple(r) for r in jobs.region_health(spark, "").collect()] == [("cart", "r2", 1, 1, 1.0, None)]
     assert [r.requests for r in jobs.incident_impact(spark, "").collect()] == [1, 1, 1]
-    assert seen.value == 2 * 3
+    assert jobs.incident_report(spark, "").count() == 3
+    assert seen.value == 3 * 3
